@@ -32,25 +32,31 @@ def build_session(master: str | None = None, app_name: str = "calorix", conf: di
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared folder named by ``spark.checkpoint.dir``.
+    """Return the shared folder named by ``spark.checkpoint.dir`` (read from the session).
 
     On a cluster this folder must be on shared storage, so it is never invented
     here. Only a local-mode session without the setting gets a fresh private
     folder (created once per session) so that local runs and tests work.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(root)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if _LOCAL_ROOT.get(id(sc)):
+        return _LOCAL_ROOT[id(sc)]
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="calorix-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    sc.setCheckpointDir(root)
+    _LOCAL_ROOT[id(sc)] = root
     return root
 
 
+_LOCAL_ROOT: dict[int, str] = {}
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder for one run of one job."""
     path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -22,6 +22,8 @@ def spread(records: DataFrame) -> DataFrame:
     row groups would otherwise be decoded by a few tasks. Inputs that already
     have enough splits (any large table) are left untouched.
     """
+    if records.isStreaming:
+        return records
     cores = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < cores:
         return records.repartition(cores)
@@ -36,7 +38,7 @@ def classify_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", P.rejection_reason(F.col("value"), F.col("_text"), F.col("_p")))
 
 
-def valid_readings(records: DataFrame) -> DataFrame:
+def valid_readings(records: DataFrame, spread_input: bool = True) -> DataFrame:
     """Valid readings, one row per stored row (copies of a record not yet removed).
 
     Columns: topic, msg_partition, msg_offset, broker_ts, id, ts_text, millis_text, time, val.
@@ -45,7 +47,7 @@ def valid_readings(records: DataFrame) -> DataFrame:
     The rows are emitted through a generator so that the optimizer cannot push
     the validity test below the parse and re-evaluate ``from_json`` inside it.
     """
-    classified = classify_records(spread(records))
+    classified = classify_records(spread(records) if spread_input and not records.isStreaming else records)
     row = F.struct(
         F.col("topic"),
         F.col("msg_partition"),
