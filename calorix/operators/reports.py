@@ -20,12 +20,9 @@ LATEST_ROWS = 90
 #: Default number of sensors in the ranking chart.
 TOP_SENSORS = 10
 
-LATEST_ORDER = [
-    F.col("start_ts").desc(),
-    F.col("num_anomaly").desc(),
-    F.col("id").asc(),
-    F.col("end_ts").asc(),
-]
+def latest_order() -> list:
+    """Newest first; among equal start times the worst, then the lowest id, then the earliest end."""
+    return [F.col("start_ts").desc(), F.col("num_anomaly").desc(), F.col("id").asc(), F.col("end_ts").asc()]
 
 
 def clean_window_results(results: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def rank_by_anomalies(results: DataFrame) -> DataFrame:
 
 def latest_status(results: DataFrame, n: int = LATEST_ROWS) -> DataFrame:
     """The ``n`` newest distinct window results overall, worst first among equal start times."""
-    top = top_rows(results, LATEST_ORDER, n, "start_ts")
+    top = top_rows(results, latest_order(), n, "start_ts")
     return top.select("id", "start_ts", "std_temp", "rol_avg_read", "num_anomaly", "anomaly")
 
 
@@ -110,7 +107,7 @@ def sensor_map(results: DataFrame, sites: DataFrame, n: int = LATEST_ROWS, scale
 
     The limit is applied before the join, so the join only ever sees ``n`` rows.
     """
-    latest = top_rows(results, LATEST_ORDER, n, "start_ts")
+    latest = top_rows(results, latest_order(), n, "start_ts")
     joined = latest.join(checked_broadcast(site_positions(sites)), "id", "left")
     std = half_even(F.col("std_temp"), scale)
     rol = half_even(F.col("rol_avg_read"), scale)

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from calorix import schemas
 from calorix.functions.rounding import exact_sum, rounded_mean
 from calorix.operators.band import window_results_from_rows
-from calorix.operators.reports import LATEST_ORDER, LATEST_ROWS
+from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
 from calorix.sources import messages as M
 
@@ -288,7 +288,7 @@ def _merge_totals(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
 def _merge_latest(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     rows = batch.select(*RESULT_COLUMNS)
     pool = rows if previous is None else previous.unionByName(rows)
-    return pool.orderBy(*LATEST_ORDER).limit(LATEST_ROWS)
+    return pool.orderBy(*latest_order()).limit(LATEST_ROWS)
 
 
 def stream_sensor_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
