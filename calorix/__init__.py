@@ -11,3 +11,17 @@ Every public operator is a ``DataFrame -> DataFrame`` function; the jobs in
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_task_code() -> None:
+    """Send calorix functions used inside tasks by value, so executors need not have it installed."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_task_code()

@@ -102,12 +102,14 @@ def with_status_label(results: DataFrame, scale: int = 3) -> DataFrame:
     return rows.select("id", "start_ts", "end_ts", label.alias("label"))
 
 
-def sensor_map(results: DataFrame, sites: DataFrame, n: int = LATEST_ROWS, scale: int = 3) -> DataFrame:
+def sensor_map(results: DataFrame, sites: DataFrame, n: int = LATEST_ROWS, scale: int = 3,
+               distinct: bool = True) -> DataFrame:
     """The status map: newest ``n`` results with positions, display rounding, colour and label.
 
     The limit is applied before the join, so the join only ever sees ``n`` rows.
+    ``distinct=False`` is for results known to hold no repeated rows.
     """
-    latest = top_rows(results, latest_order(), n, "start_ts")
+    latest = top_rows(results, latest_order(), n, "start_ts", distinct)
     joined = latest.join(checked_broadcast(site_positions(sites)), "id", "left")
     std = half_even(F.col("std_temp"), scale)
     rol = half_even(F.col("rol_avg_read"), scale)

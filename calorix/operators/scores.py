@@ -155,8 +155,22 @@ def _ordered(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.sort_values(["start_ts", "x"], kind="mergesort").reset_index(drop=True)
 
 
+def kernel_partitions(spark) -> int:
+    """Partitions for CPU-heavy per-series kernels.
+
+    The kernels' input is small in bytes, so adaptive execution would coalesce it
+    into a handful of tasks; an explicit partition count keeps every core busy.
+    """
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def by_series(points: DataFrame) -> DataFrame:
+    """Hash-partition series points by series key with an explicit partition count."""
+    return points.repartition(kernel_partitions(points.sparkSession), *SERIES_KEY)
+
+
 def _grouped_input(means: DataFrame) -> DataFrame:
-    return day_series_points(means).select("id", "day", "start_ts", "x")
+    return by_series(day_series_points(means).select("id", "day", "start_ts", "x"))
 
 
 def seasonal_decompose(means: DataFrame, period: int | None = None) -> DataFrame:
@@ -228,4 +242,4 @@ def daily_counts(
             "last_ts": pdf["start_ts"].iloc[-1], "n": len(y), "num_anomaly": J, "lone": J == 1,
         }])
 
-    return points.select("id", "day", "start_ts", "x").groupBy(*SERIES_KEY).applyInPandas(run, COUNT_SCHEMA)
+    return by_series(points.select("id", "day", "start_ts", "x")).groupBy(*SERIES_KEY).applyInPandas(run, COUNT_SCHEMA)

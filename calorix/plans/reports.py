@@ -84,7 +84,7 @@ def top_anomalous_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def live_status_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The status map computed directly from the captured topic."""
     results = detection.band_anomalies_batch(spark, tables_dir)
-    return R.sensor_map(results, _sites(spark, tables_dir))
+    return R.sensor_map(results, _sites(spark, tables_dir), distinct=False)
 
 
 def live_top_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -70,15 +70,29 @@ def decode_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def rejected_records(records: DataFrame) -> DataFrame:
+    """Rejected records, one row per stored row: record identity, broker_ts, reason and raw text.
+
+    Emitted through a generator for the same reason as :func:`valid_readings`.
+    """
+    classified = classify_records(spread(records))
+    row = F.struct(
+        F.col("topic"),
+        F.col("msg_partition"),
+        F.col("msg_offset"),
+        F.col("broker_ts"),
+        F.col("reason"),
+        F.make_valid_utf8(F.col("_text")).alias("raw"),
+    )
+    return classified.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row))))
+
+
 def rejected_messages(records: DataFrame) -> DataFrame:
     """Records that are not valid readings, with the first failing reason and the payload text.
 
     ``raw`` is the payload decoded as UTF-8 with invalid bytes replaced by U+FFFD.
     """
-    rejected = classify_records(spread(records)).where(F.col("reason").isNotNull())
-    rejected = rejected.select(
-        *RECORD_ID, "broker_ts", "reason", F.make_valid_utf8(F.col("_text")).alias("raw")
-    ).dropDuplicates(RECORD_ID)
+    rejected = rejected_records(records).dropDuplicates(RECORD_ID)
     return rejected.select("msg_partition", "msg_offset", "broker_ts", "reason", "raw")
 
 

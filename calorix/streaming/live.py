@@ -37,14 +37,20 @@ DETECTION_TRIGGER = "5 seconds"
 
 
 def file_topic_stream(spark: SparkSession, folder: str, table: str = "temp_messages",
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured topic records arriving as Parquet files in ``folder`` (file names ``table*.parquet``)."""
+                      max_files_per_trigger: int | None = None, spread: bool = True) -> DataFrame:
+    """Captured topic records arriving as Parquet files in ``folder`` (file names ``table*.parquet``).
+
+    A few large files would be decoded by a few tasks, so by default each
+    micro-batch is spread over the cores first (a Kafka source already reads
+    its partitions in parallel).
+    """
     reader = spark.readStream.format("parquet").schema(schemas.TOPIC_RECORDS).option(
         "pathGlobFilter", f"{table}*.parquet"
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
 def kafka_topic_stream(spark: SparkSession, brokers: str, topic: str, options: dict | None = None) -> DataFrame:
@@ -169,11 +175,8 @@ def rejection_stream(records: DataFrame, retention: str = "1 hour") -> DataFrame
     identity plus broker time lets the state expire with a broker-time watermark;
     reading time plays no part, so late readings are kept.
     """
-    rejected = M.classify_records(records).where(F.col("reason").isNotNull())
-    slim = rejected.select(
-        *M.RECORD_ID, "broker_ts", "reason", F.make_valid_utf8(F.col("_text")).alias("raw")
-    ).withWatermark("broker_ts", retention)
-    return slim.dropDuplicates([*M.RECORD_ID, "broker_ts"])
+    rejected = M.rejected_records(records).withWatermark("broker_ts", retention)
+    return rejected.dropDuplicates([*M.RECORD_ID, "broker_ts"])
 
 
 def start(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str, name: str,
