@@ -58,7 +58,8 @@ def grubbs_test(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seasonal_decompose(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend, seasonal part and remainder of every sensor-day series."""
-    return S.seasonal_decompose(_means(spark, tables_dir)).drop("residual")
+    parts = S.seasonal_decompose(_means(spark, tables_dir))
+    return parts.select("id", "day", "pos", "x", "trend", "seasonal", "remainder")
 
 
 def seasonal_residual(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,3 +162,9 @@ def daily_anomalies_from_topic(spark: SparkSession, tables_dir: str) -> DataFram
     points = buckets.select("id", utc_day(F.col("start_ts")).alias("day"), "start_ts", F.col("downsample_avg").alias("x"))
     counts = S.daily_counts(points, hybrid=True, max_anomalies=MAX_ANOMALIES, alpha=ALPHA)
     return daily_table(counts).drop("day")
+
+
+def approx_daily_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily Seasonal Hybrid ESD counts with sketch medians, the form that scales to full-rate days."""
+    counts = S.approx_daily_counts(_means(spark, tables_dir), max_anomalies=MAX_ANOMALIES, alpha=ALPHA)
+    return daily_table(counts.withColumn("lone", F.lit(False))).drop("day")

@@ -69,6 +69,11 @@ def history_table(spark: SparkSession, url: str, table: str, lower: dt.datetime,
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schemas.SECOND_MEANS.fields])
 
 
+def jdbc_sink(df: DataFrame, url: str, table: str, mode: str = "append", options: dict | None = None) -> None:
+    """Write a DataFrame to a database table with a save mode; write errors propagate."""
+    df.write.jdbc(url, table, mode=mode, properties=dict(options or {}))
+
+
 def replace_batch(df: DataFrame, batch_id: int, url: str, table: str, options: dict | None = None) -> None:
     """Append one micro-batch so that a retry of the same batch leaves no duplicates or gaps.
 

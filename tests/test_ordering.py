@@ -49,3 +49,18 @@ def test_late_readings_brute_force(spark):
         latest = r.time if latest is None else max(latest, r.time)
     got = {(r.msg_partition, r.msg_offset): r.lateness_ms for r in ingest.late_readings(spark, data_dir("sf0.001")).collect()}
     assert got == expected and late_readings is not None
+
+
+def test_global_rank_spreads_a_huge_run_of_equal_keys(spark):
+    # A third of the rows share one key; they must spread over ranges and still share one position.
+    rows = [(1, 5.0)] * 400 + [(i % 7, float(i % 3)) for i in range(800)]
+    df = spark.createDataFrame(rows, "k int, v double")
+    ranked = global_rank(df, [F.col("k").asc(), F.col("v").asc()], ["k", "v"], partitions=9)
+    per_range = ranked.withColumn("_p", F.spark_partition_id()).where("k = 1 and v = 5.0").select("_p").distinct().count()
+    keyed = sorted(rows)
+    first = {}
+    for i, r in enumerate(keyed):
+        first.setdefault(r, i + 1)
+    got = sorted((r.k, r.v, r.pos) for r in ranked.collect())
+    assert got == sorted((k, v, first[(k, v)]) for k, v in rows)
+    assert per_range >= 2
