@@ -51,6 +51,60 @@ SELECT id, CAST(timezone('UTC', start_ts) AS DATE) AS day, MIN(start_ts) AS star
 FROM p GROUP BY id, CAST(timezone('UTC', start_ts) AS DATE)
 """
 
+#: Positions of window results worst first, equal keys sharing the lowest position.
+RANK_BY_ANOMALIES_SQL = """
+SELECT RANK() OVER (ORDER BY num_anomaly DESC, id, start_ts, end_ts)::BIGINT AS pos,
+       id, start_ts, end_ts, num_anomaly, anomaly
+FROM (SELECT DISTINCT * FROM window_flags)
+"""
+
+#: Positions of per-second means by bucket start, sensor and mean (nulls first).
+ORDER_BY_TIME_SQL = """
+SELECT RANK() OVER (ORDER BY start_ts, id, downsample_avg NULLS FIRST)::BIGINT AS pos, id, start_ts, downsample_avg
+FROM second_means
+"""
+
+#: Points of the sensor-day series.
+_POINTS = """
+WITH p AS (
+  SELECT id, CAST(timezone('UTC', start_ts) AS DATE) AS day, start_ts, downsample_avg AS x
+  FROM (SELECT DISTINCT id, start_ts, downsample_avg FROM second_means WHERE downsample_avg IS NOT NULL)
+), s AS (
+  SELECT *, (ROW_NUMBER() OVER (PARTITION BY id, day ORDER BY start_ts, x) - 1)::INTEGER AS pos FROM p
+)
+"""
+
+#: Classical scores within each sensor-day series.
+ZSCORE_SQL = _POINTS + """
+SELECT id, day, pos, start_ts, x,
+       CASE WHEN MAX(x) OVER w <> MIN(x) OVER w AND STDDEV_SAMP(x) OVER w > 0
+            THEN (x - AVG(x) OVER w) / STDDEV_SAMP(x) OVER w END AS z
+FROM s WINDOW w AS (PARTITION BY id, day)
+"""
+
+#: Hybrid scores with exact medians.
+ROBUST_ZSCORE_SQL = _POINTS + """
+, m AS (SELECT id, day, MEDIAN(x) AS med FROM s GROUP BY id, day)
+, d AS (SELECT s.id, s.day, MEDIAN(ABS(s.x - m.med)) AS mad FROM s JOIN m USING (id, day) GROUP BY s.id, s.day)
+SELECT s.id, s.day, s.pos, s.start_ts, s.x,
+       CASE WHEN d.mad <> 0 THEN (s.x - m.med) / d.mad END AS z
+FROM s JOIN m USING (id, day) JOIN d USING (id, day)
+"""
+
+#: The newest 90 distinct window results.
+LATEST_STATUS_SQL = """
+SELECT id, start_ts, std_temp, rol_avg_read, num_anomaly, anomaly
+FROM (SELECT DISTINCT * FROM window_flags)
+ORDER BY start_ts DESC, num_anomaly DESC, id, end_ts LIMIT 90
+"""
+
+#: Window rows with positions; unknown sensors keep null coordinates.
+ENRICH_LOCATIONS_SQL = """
+SELECT w.id, w.start_ts, w.end_ts, w.num_anomaly, w.anomaly, p.lat, p.lon
+FROM (SELECT DISTINCT * FROM window_flags) w
+LEFT JOIN (SELECT DISTINCT sensor_id, lat, lon FROM sensor_sites) p ON w.id = p.sensor_id
+"""
+
 ORACLE_SQL = {
     "sensor_totals": SENSOR_TOTALS_SQL,
     "clean_window_results": CLEAN_WINDOW_RESULTS_SQL,
@@ -60,4 +114,10 @@ ORACLE_SQL = {
     "history_day_slice": HISTORY_DAY_SLICE_SQL,
     "load_sensor_sites": LOAD_SENSOR_SITES_SQL,
     "sensor_day_spans": SENSOR_DAY_SPANS_SQL,
+    "rank_by_anomalies": RANK_BY_ANOMALIES_SQL,
+    "order_by_time": ORDER_BY_TIME_SQL,
+    "zscore": ZSCORE_SQL,
+    "robust_zscore": ROBUST_ZSCORE_SQL,
+    "latest_status": LATEST_STATUS_SQL,
+    "enrich_locations": ENRICH_LOCATIONS_SQL,
 }

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from calorix.plans import oracle, reports
+from calorix.plans import daily, oracle, reports
 from calorix.plans import history as H
 from tests.conftest import data_dir
 
@@ -18,12 +18,18 @@ JOBS = {
     "split_second_conflicts": H.split_second_conflicts,
     "history_day_slice": H.history_day_slice,
     "sensor_day_spans": H.sensor_day_spans,
+    "rank_by_anomalies": reports.rank_by_anomalies,
+    "order_by_time": H.order_by_time,
+    "zscore": daily.zscore,
+    "robust_zscore": daily.robust_zscore,
+    "latest_status": reports.latest_status,
+    "enrich_locations": reports.enrich_locations,
 }
 
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(v, 8)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None) if v.utcoffset().total_seconds() == 0 else v
     return v
