@@ -79,3 +79,38 @@ def order_by_time(means: DataFrame) -> DataFrame:
     order = [F.col("start_ts").asc(), F.col("id").asc(), F.col("downsample_avg").asc_nulls_first()]
     ranked = global_rank(means, order, ["start_ts", "id", "downsample_avg"])
     return ranked.select("pos", "id", "start_ts", "downsample_avg")
+
+
+def sensor_day_quality(means: DataFrame) -> DataFrame:
+    """Data-quality counts per sensor and UTC day of the per-second table.
+
+    rows (as stored), repeated_rows (identical copies beyond the first),
+    null_means, split_seconds (seconds written with two or more different means)
+    and missing_seconds (seconds between the first and last bucket with no mean).
+    Two levels of partial aggregation, first per bucket, then per sensor-day.
+    """
+    per_second = means.groupBy("id", "start_ts").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("downsample_avg").alias("_means"),
+        F.count_if(F.col("downsample_avg").isNull()).alias("_nulls"),
+        F.countDistinct(F.coalesce(F.col("downsample_avg").cast("string"), F.lit("null"))).alias("_variants"),
+    )
+    per_day = per_second.groupBy("id", utc_day(F.col("start_ts")).alias("day")).agg(
+        F.sum("_rows").alias("rows"),
+        F.sum(F.col("_rows") - F.col("_variants")).alias("repeated_rows"),
+        F.sum("_nulls").alias("null_means"),
+        F.count_if(F.col("_means") >= 2).alias("split_seconds"),
+        F.count_if(F.col("_means") >= 1).alias("_covered"),
+        F.min(F.when(F.col("_means") >= 1, F.col("start_ts"))).alias("_first"),
+        F.max(F.when(F.col("_means") >= 1, F.col("start_ts"))).alias("_last"),
+    )
+    span = F.floor((F.unix_micros("_last") - F.unix_micros("_first")) / F.lit(1_000_000)).cast("long") + 1
+    return per_day.select(
+        "id",
+        "day",
+        F.col("rows").cast("long").alias("rows"),
+        F.col("repeated_rows").cast("long").alias("repeated_rows"),
+        F.col("null_means").cast("long").alias("null_means"),
+        F.col("split_seconds").cast("long").alias("split_seconds"),
+        F.coalesce(span - F.col("_covered"), F.lit(0)).cast("long").alias("missing_seconds"),
+    )

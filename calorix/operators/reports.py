@@ -147,3 +147,33 @@ def top_sensors(results: DataFrame, sites: DataFrame, n: int = TOP_SENSORS, scal
         half_even(F.col("lat"), scale).alias("lat"),
         half_even(F.col("lon"), scale).alias("lon"),
     )
+
+
+def site_coverage(readings: DataFrame, sites: DataFrame) -> DataFrame:
+    """Which sensors send readings, which have a surveyed position, and how the two tables overlap.
+
+    One row per sensor id seen in either input: readings (distinct records), the
+    number of distinct positions on file, and a status of ``placed`` (both),
+    ``unplaced`` (readings but no position) or ``silent`` (a position but no
+    readings). Both sides are partial aggregates before a full outer join on id.
+    """
+    sent = (
+        readings.dropDuplicates(["topic", "msg_partition", "msg_offset"])
+        .groupBy("id")
+        .agg(F.count(F.lit(1)).alias("readings"), F.min("time").alias("first_time"), F.max("time").alias("last_time"))
+    )
+    placed = site_positions(sites).groupBy("id").agg(F.count(F.lit(1)).alias("positions"))
+    joined = sent.join(placed, "id", "full_outer")
+    status = (
+        F.when(F.col("readings").isNotNull() & F.col("positions").isNotNull(), F.lit("placed"))
+        .when(F.col("readings").isNotNull(), F.lit("unplaced"))
+        .otherwise(F.lit("silent"))
+    )
+    return joined.select(
+        "id",
+        F.coalesce(F.col("readings"), F.lit(0)).alias("readings"),
+        F.coalesce(F.col("positions"), F.lit(0)).alias("positions"),
+        "first_time",
+        "last_time",
+        status.alias("status"),
+    )

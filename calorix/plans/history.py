@@ -45,3 +45,8 @@ def split_second_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sensor_day_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Span and size of every sensor-day series."""
     return H.sensor_day_spans(tables.second_means(spark, tables_dir))
+
+
+def sensor_day_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated rows, null means, split seconds and missing seconds per sensor-day."""
+    return H.sensor_day_quality(tables.second_means(spark, tables_dir))

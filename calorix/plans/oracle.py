@@ -105,6 +105,21 @@ FROM (SELECT DISTINCT * FROM window_flags) w
 LEFT JOIN (SELECT DISTINCT sensor_id, lat, lon FROM sensor_sites) p ON w.id = p.sensor_id
 """
 
+#: Data-quality counts per sensor-day.
+SENSOR_DAY_QUALITY_SQL = """
+WITH s AS (
+  SELECT id, start_ts, COUNT(*) AS r, COUNT(DISTINCT downsample_avg) AS m,
+         COUNT(*) FILTER (WHERE downsample_avg IS NULL) AS nn,
+         COUNT(DISTINCT COALESCE(CAST(downsample_avg AS VARCHAR), 'null')) AS v
+  FROM second_means GROUP BY id, start_ts
+)
+SELECT id, CAST(timezone('UTC', start_ts) AS DATE) AS day, SUM(r)::BIGINT AS rows, SUM(r - v)::BIGINT AS repeated_rows,
+       SUM(nn)::BIGINT AS null_means, COUNT(*) FILTER (WHERE m >= 2)::BIGINT AS split_seconds,
+       COALESCE((epoch(MAX(start_ts) FILTER (WHERE m >= 1)) - epoch(MIN(start_ts) FILTER (WHERE m >= 1)))::BIGINT + 1
+                - COUNT(*) FILTER (WHERE m >= 1), 0)::BIGINT AS missing_seconds
+FROM s GROUP BY id, CAST(timezone('UTC', start_ts) AS DATE)
+"""
+
 ORACLE_SQL = {
     "sensor_totals": SENSOR_TOTALS_SQL,
     "clean_window_results": CLEAN_WINDOW_RESULTS_SQL,
@@ -120,4 +135,5 @@ ORACLE_SQL = {
     "robust_zscore": ROBUST_ZSCORE_SQL,
     "latest_status": LATEST_STATUS_SQL,
     "enrich_locations": ENRICH_LOCATIONS_SQL,
+    "sensor_day_quality": SENSOR_DAY_QUALITY_SQL,
 }

@@ -91,3 +91,8 @@ def live_top_sensors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten sensors with the most band violations in the captured topic, with positions."""
     results = detection.band_anomalies_batch(spark, tables_dir)
     return R.top_sensors(results, _sites(spark, tables_dir), distinct=False)
+
+
+def site_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors sending without a surveyed position, and positions of sensors that send nothing."""
+    return R.site_coverage(detection.readings(spark, tables_dir), _sites(spark, tables_dir))

@@ -24,6 +24,7 @@ JOBS = {
     "robust_zscore": daily.robust_zscore,
     "latest_status": reports.latest_status,
     "enrich_locations": reports.enrich_locations,
+    "sensor_day_quality": H.sensor_day_quality,
 }
 
 
@@ -85,3 +86,23 @@ def test_status_map_labels(spark):
         flag = {True: "True", False: "False", None: "None"}[r.anomaly]
         assert r.label == f"sensor_id: {r.id}  <br>stdDev: {std} <br>rolAvg: {rol} <br>num_anomaly: {r.num_anomaly} <br>anomaly: {flag}"
         assert r.color == ("rgb(222,0,0)" if r.anomaly else "rgb(0,222,0)")
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_site_coverage(spark, scale):
+    from calorix.plans import detection
+
+    folder = data_dir(scale)
+    readings = detection.readings(spark, folder).dropDuplicates(["topic", "msg_partition", "msg_offset"]).collect()
+    counts = {}
+    for r in readings:
+        counts[r.id] = counts.get(r.id, 0) + 1
+    sites = {}
+    for r in {(r.sensor_id, r.lat, r.lon) for r in spark.read.parquet(f"{folder}/sensor_sites.parquet").collect()}:
+        sites[r[0]] = sites.get(r[0], 0) + 1
+    got = {r.id: (r.readings, r.positions, r.status) for r in reports.site_coverage(spark, folder).collect()}
+    expected = {}
+    for i in set(counts) | set(sites):
+        status = "placed" if i in counts and i in sites else "unplaced" if i in counts else "silent"
+        expected[i] = (counts.get(i, 0), sites.get(i, 0), status)
+    assert got == expected
