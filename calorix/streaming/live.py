@@ -17,10 +17,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from calorix import schemas
-from calorix.functions.rounding import exact_sum, rounded_mean
+from calorix.functions.rounding import EXACT, rounded_mean
 from calorix.operators.band import window_results_from_rows
 from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
@@ -74,13 +75,15 @@ def kafka_topic_stream(spark: SparkSession, brokers: str, topic: str, options: d
 
 
 def live_readings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Valid readings of a record stream under the event-time watermark, each record once.
+    """Valid readings of a record stream under the event-time watermark.
 
-    Copies of a record are identical rows, so they share the reading time; keying
-    the deduplication on identity plus time lets its state expire with the watermark.
+    Copies of a record are not removed here: a streaming deduplication would
+    also drop every reading older than the watermark, even one whose window is
+    still open. The windowed aggregations below collect each window's records as
+    a set instead, so identical copies count once and only readings whose window
+    has closed are dropped.
     """
-    readings = M.valid_readings(records, spread_input=False).withWatermark("time", lateness)
-    return readings.dropDuplicates(["topic", "msg_partition", "msg_offset", "time"])
+    return M.valid_readings(records, spread_input=False).withWatermark("time", lateness)
 
 
 # -- idempotent sinks -----------------------------------------------------------------------------
@@ -149,7 +152,7 @@ def band_window_stream(records: DataFrame, window: str = DETECTION_WINDOW, laten
     """Closed windows' results (append mode): one row per sensor and tumbling window."""
     readings = live_readings(records, lateness)
     grouped = readings.groupBy("id", F.window("time", window).alias("w")).agg(
-        F.collect_list(F.struct("time", "msg_partition", "msg_offset", "val")).alias("rows")
+        F.collect_set(F.struct("time", "msg_partition", "msg_offset", "val")).alias("rows")
     )
     return window_results_from_rows(grouped)
 
@@ -158,13 +161,17 @@ def downsample_stream(records: DataFrame, every: str = DOWNSAMPLE_BUCKET, latene
     """Final per-second means of closed buckets (append mode)."""
     readings = live_readings(records, lateness)
     buckets = readings.groupBy("id", F.window("time", every).alias("bucket")).agg(
-        exact_sum(F.col("val")).alias("_sum"), F.count("val").alias("_n")
+        F.collect_set(F.struct("msg_partition", "msg_offset", "val")).alias("_rows")
+    )
+    total_type = T.DecimalType(38, EXACT.scale)
+    total = F.aggregate(
+        "_rows", F.lit(0).cast(total_type), lambda acc, r: (acc + r["val"].cast(EXACT)).cast(total_type)
     )
     return buckets.select(
         "id",
         F.col("bucket.start").alias("start_ts"),
         F.col("bucket.end").alias("end_ts"),
-        rounded_mean(F.col("_sum"), F.col("_n")).alias("downsample_avg"),
+        rounded_mean(total, F.size("_rows")).alias("downsample_avg"),
     )
 
 
