@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -58,8 +57,8 @@ _LOCAL_ROOT: dict[int, str] = {}
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, unused folder under the shared work folder for one run of one job."""
-    path = f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new, unused folder name under the shared work folder for one run of one job.
+
+    Nothing is created here; Spark's writers and stream checkpoints create it.
+    """
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
