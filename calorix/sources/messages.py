@@ -142,12 +142,14 @@ def retried_payloads(records: DataFrame) -> DataFrame:
 def encode_readings(readings: DataFrame) -> DataFrame:
     """Wire format of readings: JSON text with ``id``, ``ts`` (to the second), ``millis`` (three digits) and ``val``.
 
+    Times are written as UTC wall-clock text whatever the session time zone.
     Decoding the result gives back id, time to the millisecond and val exactly.
     """
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.col("time").cast("timestamp_ntz"))
     payload = F.struct(
         F.col("id").alias("id"),
-        F.date_format("time", "yyyy-MM-dd'T'HH:mm:ss").alias("ts"),
-        F.date_format("time", "SSS").alias("millis"),
+        F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss").alias("ts"),
+        F.date_format(wall, "SSS").alias("millis"),
         F.col("val").alias("val"),
     )
     return readings.withColumn("value", F.to_json(payload))

@@ -72,3 +72,15 @@ def test_encode_round_trip(spark):
     again = {r.msg_offset: (r.id, r.time, r.val) for r in M.decode_messages(replayed).collect()}
     first = {r.msg_offset: (r.id, r.time, r.val) for r in readings.collect()}
     assert again == first
+
+
+def test_encoding_ignores_the_session_time_zone(spark):
+    df = records(spark, [(0, i, v, i) for i, (v, reason, _) in enumerate(CASES) if reason is None])
+    readings = M.decode_messages(df)
+    utc = sorted(r.value for r in M.encode_readings(readings).select("value").collect())
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = sorted(r.value for r in M.encode_readings(M.decode_messages(df)).select("value").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == utc and any('"ts":"2020-01-01T00:00:01"' in v for v in utc)
