@@ -11,11 +11,18 @@ from calorix.operators.ordering import global_rank
 
 
 def day_slice(means: DataFrame, day: dt.date | str) -> DataFrame:
-    """Rows with ``day 00:00 <= start_ts < next day 00:00`` UTC; a half-open range the scan can push down."""
+    """Rows with ``day 00:00 <= start_ts < next day 00:00`` UTC; a half-open range the scan can push down.
+
+    A table stored partitioned by ``day`` (as the live sinks write it) is also
+    pruned to that day's folders.
+    """
     day = dt.date.fromisoformat(day) if isinstance(day, str) else day
     lo = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
     hi = lo + dt.timedelta(days=1)
-    return means.where((F.col("start_ts") >= F.lit(lo)) & (F.col("start_ts") < F.lit(hi)))
+    sliced = means.where((F.col("start_ts") >= F.lit(lo)) & (F.col("start_ts") < F.lit(hi)))
+    if "day" in means.columns:
+        sliced = sliced.where(F.col("day") == F.lit(day))
+    return sliced
 
 
 def utc_day(ts) -> F.Column:

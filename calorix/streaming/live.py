@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from calorix import schemas
 from calorix.functions.rounding import EXACT, rounded_mean
 from calorix.operators.band import window_results_from_rows
+from calorix.operators.history import utc_day
 from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
 from calorix.sources import messages as M
@@ -89,21 +90,32 @@ def live_readings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
 # -- idempotent sinks -----------------------------------------------------------------------------
 
 
-def idempotent_append(batch: DataFrame, batch_id: int, folder: str) -> None:
-    """Write one micro-batch to ``folder/batch_id=<id>``, replacing any earlier attempt of the same batch."""
+def idempotent_append(batch: DataFrame, batch_id: int, folder: str, by_day: str | None = None) -> None:
+    """Write one micro-batch to ``folder/[day=<d>/]batch_id=<id>``, replacing any earlier attempt of it.
+
+    With ``by_day`` (a timestamp column) rows are also partitioned by its UTC day,
+    so daily readers prune to one day's folders. The ``rebalance`` hint lets
+    adaptive execution size the files: a detection batch holds about one row per
+    sensor and should not become hundreds of tiny files.
+    """
     if batch.isEmpty():
         return
+    out = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    parts = ["batch_id"]
+    if by_day:
+        out = out.withColumn("day", utc_day(F.col(by_day)))
+        parts = ["day", "batch_id"]
     (
-        batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        out.hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*parts)
         .parquet(folder)
     )
 
 
-def appender(folder: str) -> Callable[[DataFrame, int], None]:
-    return lambda batch, batch_id: idempotent_append(batch, batch_id, folder)
+def appender(folder: str, by_day: str | None = None) -> Callable[[DataFrame, int], None]:
+    return lambda batch, batch_id: idempotent_append(batch, batch_id, folder, by_day)
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -203,7 +215,8 @@ def run_band_detection(records: DataFrame, results: str, quarantine: str, checkp
     """Start live detection: window results appended to ``results``, bad records to ``quarantine``."""
     trig = trigger or {"processingTime": DETECTION_TRIGGER}
     return [
-        start(band_window_stream(records), appender(results), f"{checkpoints}/detection", "band_detection", trig),
+        start(band_window_stream(records), appender(results, by_day="start_ts"), f"{checkpoints}/detection",
+              "band_detection", trig),
         start(rejection_stream(records), appender(quarantine), f"{checkpoints}/quarantine", "quarantine", trig),
     ]
 
@@ -211,7 +224,8 @@ def run_band_detection(records: DataFrame, results: str, quarantine: str, checkp
 def run_downsampling(records: DataFrame, table: str, checkpoints: str, trigger: dict | None = None) -> StreamingQuery:
     """Start live downsampling: final per-second means appended to ``table`` every 10 seconds."""
     trig = trigger or {"processingTime": DOWNSAMPLE_TRIGGER}
-    return start(downsample_stream(records), appender(table), f"{checkpoints}/downsampling", "downsampling", trig)
+    return start(downsample_stream(records), appender(table, by_day="start_ts"), f"{checkpoints}/downsampling",
+                 "downsampling", trig)
 
 
 def _until_done(queries: list[StreamingQuery]) -> None:
