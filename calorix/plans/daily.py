@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from calorix import schemas
 from calorix.operators import scores as S
 from calorix.operators.downsample import downsample
 from calorix.operators.history import day_series_points, day_slice, utc_day
@@ -125,7 +126,7 @@ def _all_days(spark: SparkSession, tables_dir: str, folder: str | None = None, *
     for day in sorted(days):
         run_daily_job(spark, tables_dir, day, target, **options)
     stored = spark.read.parquet(target)
-    return stored.select("id", "start_ts", "end_ts", "num_anomaly")
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_RESULTS.fields])
 
 
 def daily_sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,12 @@ CASES = [
 ]
 
 
+def test_every_reason_is_exercised():
+    from calorix.functions.payload import REASONS
+
+    assert {reason for _, reason, _ in CASES if reason} == set(REASONS)
+
+
 def test_reasons_and_values(spark):
     df = records(spark, [(0, i, v, i) for i, (v, _, _) in enumerate(CASES)])
     got = {r.msg_offset: r.reason for r in M.classify_records(df).select("msg_offset", "reason").collect()}

@@ -106,3 +106,38 @@ def test_site_coverage(spark, scale):
         status = "placed" if i in counts and i in sites else "unplaced" if i in counts else "silent"
         expected[i] = (counts.get(i, 0), sites.get(i, 0), status)
     assert got == expected
+
+
+def test_map_and_ranking_edge_cases(spark):
+    """Equal totals at the top-10 cut, two windows of one sensor among the newest, a null flag."""
+    import datetime as dt
+
+    from calorix import schemas
+    from calorix.operators import reports as R
+
+    t0 = dt.datetime(2024, 3, 4, 4, 0, 0, tzinfo=dt.timezone.utc)
+    rows = []
+    for sensor in range(1, 13):
+        total = 5 if sensor in (9, 10, 11) else 20 - sensor
+        rows.append((sensor, t0, t0 + dt.timedelta(seconds=4), 0.5, total, total > 1, 32.0))
+    # Sensor 3 has two of the newest windows; sensor 12's newest flag is null.
+    rows.append((3, t0 + dt.timedelta(seconds=10), t0 + dt.timedelta(seconds=14), 0.0125, 0, False, 32.0135))
+    rows.append((3, t0 + dt.timedelta(seconds=5), t0 + dt.timedelta(seconds=9), 1.0, 0, False, None))
+    rows.append((12, t0 + dt.timedelta(seconds=10), t0 + dt.timedelta(seconds=14), None, 0, None, 31.0))
+    rows.append(rows[-1])
+    results = spark.createDataFrame(rows, schemas.WINDOW_RESULTS)
+    # Made-up positions: every tenth sensor is unknown, sensor 3 has two surveyed points.
+    sites = spark.createDataFrame(
+        [(i, 41 + i / 100, -88.0 + i / 1000, f"site {i}") for i in range(1, 13) if i != 10] + [(3, 41.5, -88.5, "site 3b")],
+        schemas.SENSOR_SITES,
+    )
+    top = R.top_sensors(results, sites).collect()
+    ranked = [(r.rank, r.id) for r in sorted(top, key=lambda r: (r.rank, r.lat or 0))]
+    assert [i for _, i in ranked][:9] == [1, 2, 3, 3, 4, 5, 6, 7, 8]
+    assert {r.id for r in top if r.rank == 10} == {9}
+    latest = R.sensor_map(results, sites, n=3).collect()
+    assert sorted((r.id, r.start_ts.second) for r in latest) == [(3, 5), (3, 5), (3, 10), (3, 10), (12, 10)]
+    null_flag = [r for r in latest if r.id == 12][0]
+    assert null_flag.color == "rgb(0,222,0)" and null_flag.label.endswith("anomaly: None") and null_flag.lat is not None
+    small = [r for r in latest if r.id == 3 and r.start_ts.second == 10][0]
+    assert small.std_temp == 0.012 and small.rol_avg_read == 32.014
