@@ -134,8 +134,8 @@ def daily_sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _all_days(spark, tables_dir)
 
 
-def daily_anomalies_reference_lone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily counts with the original rule that a single outlier is reported as none."""
+def daily_anomalies_single_as_none(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily counts where a single significant outlier is reported as none."""
     return daily_anomalies(_means(spark, tables_dir), lone_as_none=True).drop("day")
 
 

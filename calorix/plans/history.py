@@ -38,7 +38,7 @@ def collect_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_second_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Buckets the legacy downsampler wrote more than once with different means."""
+    """Buckets written more than once with different means (a second split across two appends)."""
     return H.split_second_conflicts(tables.second_means(spark, tables_dir))
 
 

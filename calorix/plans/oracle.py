@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states some job results independently of Spark.
+"""Independent SQL (DuckDB dialect) that states some job results without Spark.
 
 Each statement reads the stored tables registered as views under their own
 names and returns the same columns as the job of the same name.

@@ -1,4 +1,4 @@
-"""Reports against DuckDB reference SQL and against plain-Python brute force, on the odd tables too."""
+"""Reports against independent DuckDB SQL and against plain-Python brute force, on the odd tables too."""
 
 import math
 
@@ -42,7 +42,7 @@ def _bag(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_against_reference_sql(spark, scale, name):
+def test_against_duckdb_sql(spark, scale, name):
     folder = data_dir(scale)
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
