@@ -24,10 +24,13 @@ def spread(records: DataFrame) -> DataFrame:
     """
     if records.isStreaming:
         return records
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        return records.repartition(cores)
-    return records
+    try:
+        cores = records.sparkSession.sparkContext.defaultParallelism
+        splits = records.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the input as it is.
+        return records
+    return records.repartition(cores) if splits < cores else records
 
 
 def classify_records(records: DataFrame) -> DataFrame:
