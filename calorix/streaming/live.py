@@ -98,20 +98,26 @@ def idempotent_append(batch: DataFrame, batch_id: int, folder: str, by_day: str
     adaptive execution size the files: a detection batch holds about one row per
     sensor and should not become hundreds of tiny files.
     """
-    if batch.isEmpty():
-        return
-    out = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-    parts = ["batch_id"]
-    if by_day:
-        out = out.withColumn("day", utc_day(F.col(by_day)))
-        parts = ["day", "batch_id"]
-    (
-        out.hint("rebalance")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(folder)
-    )
+    # The micro-batch is used twice (emptiness check, write); keep it so the
+    # incremental plan runs once.
+    batch = batch.persist()
+    try:
+        if batch.isEmpty():
+            return
+        out = batch.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        parts = ["batch_id"]
+        if by_day:
+            out = out.withColumn("day", utc_day(F.col(by_day)))
+            parts = ["day", "batch_id"]
+        (
+            out.hint("rebalance")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .parquet(folder)
+        )
+    finally:
+        batch.unpersist()
 
 
 def appender(folder: str, by_day: str | None = None) -> Callable[[DataFrame, int], None]:
@@ -142,12 +148,16 @@ def versioned_state(folder: str, update: Callable[[DataFrame | None, DataFrame],
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        spark = batch.sparkSession
-        earlier = [v for v in _versions(spark, folder) if v < batch_id]
-        previous = spark.read.parquet(f"{folder}/v={earlier[-1]}") if earlier else None
-        update(previous, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            spark = batch.sparkSession
+            earlier = [v for v in _versions(spark, folder) if v < batch_id]
+            previous = spark.read.parquet(f"{folder}/v={earlier[-1]}") if earlier else None
+            update(previous, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+        finally:
+            batch.unpersist()
 
     return write
 
