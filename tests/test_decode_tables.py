@@ -61,3 +61,34 @@ def test_every_record_classified_like_python(spark, scale):
     }
     diff = {k: (got[k], expected[k]) for k in expected if got[k] != expected[k]}
     assert not diff, list(diff.items())[:10]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quarantine_summary_and_retries_like_python(spark, scale):
+    folder = data_dir(scale)
+    raw = pq.read_table(f"{folder}/temp_messages.parquet").to_pylist()
+    records = {}
+    for r in raw:
+        records.setdefault((r["topic"], r["msg_partition"], r["msg_offset"]), r)
+    rejected = {(k[1], k[2]): (python_reason(r["value"]), None if r["value"] is None else r["value"].decode("utf-8", "replace"))
+                for k, r in records.items() if python_reason(r["value"]) is not None}
+    source = tables.topic_records(spark, folder)
+    got = {(r.msg_partition, r.msg_offset): (r.reason, r.raw) for r in M.rejected_messages(source).collect()}
+    assert got == rejected
+    counts = {}
+    for r in records.values():
+        reason = python_reason(r["value"]) or "ok"
+        counts[reason] = counts.get(reason, 0) + 1
+    summary = {r.reason: (r.records, r.share) for r in M.rejection_summary(source).collect()}
+    assert summary == {k: (v, v / len(records)) for k, v in counts.items()}
+    groups = {}
+    for r in records.values():
+        if r["value"]:
+            groups.setdefault(r["value"], []).append(r["broker_ts"])
+    expected = {v: (len(ts), min(ts), max(ts)) for v, ts in groups.items() if len(ts) >= 2}
+    retried = {bytes(r.value): (r.copies, r.first_offset_ts, r.last_offset_ts, r.id) for r in M.retried_payloads(source).collect()}
+    assert retried.keys() == expected.keys()
+    for v, (copies, first, last) in expected.items():
+        g = retried[v]
+        assert g[0] == copies and g[1] == first.replace(tzinfo=None) and g[2] == last.replace(tzinfo=None)
+        assert g[3] == (json.loads(v)["id"] if python_reason(v) is None else None)
