@@ -118,3 +118,41 @@ def test_stream_array_form_equals_window_form(spark):
     for k in arrays:
         a, w = arrays[k], windows[k]
         assert a[0] == w[0] and a[1] == w[1] and a[2] == w[2] and a[3] == w[3], (k, a, w)
+
+
+def brute_force_rows(rows, seconds, wrap):
+    """Per-reading rolling mean, baseline and violation flag, and per-window counts, in plain Python."""
+    series = {}
+    for r in rows:
+        ws = math.floor(r.time.timestamp() / seconds) * seconds
+        series.setdefault((r.id, ws), []).append((r.time, r.msg_partition, r.msg_offset, r.val))
+    per_row, per_window = {}, {}
+    for key, pts in series.items():
+        pts.sort()
+        x = [p[3] for p in pts]
+        n = len(x)
+        m = [sum(x[j] for j in (i - 1, i, i + 1) if 0 <= j < n) / len([j for j in (i - 1, i, i + 1) if 0 <= j < n]) for i in range(n)]
+        sd = _half_up(statistics.stdev(x), 3) if n > 1 else None
+        count = 0
+        for i, p in enumerate(pts):
+            b = m[-1] if i == 0 else m[i - 1]
+            hit = sd is not None and min(x) != max(x) and (wrap or i > 0) and (x[i] > b + 3 * sd or x[i] < b - 3 * sd)
+            count += hit
+            per_row[(p[1], p[2])] = (i, m[i], b, hit)
+        per_window[(key[0], pts[0][0])] = count
+    return per_row, per_window
+
+
+@pytest.mark.parametrize("seconds,wrap", [(5, True), (5, False), (60, True)])
+def test_rows_and_counts_match_brute_force(spark, seconds, wrap):
+    readings = detection.readings(spark, data_dir("odd"))
+    rows = readings.dropDuplicates(["topic", "msg_partition", "msg_offset"]).collect()
+    per_row, per_window = brute_force_rows(rows, seconds, wrap)
+    ctx = band.band_context(readings, window=f"{seconds} seconds", wrap=wrap).collect()
+    assert len(ctx) == len(per_row)
+    for r in ctx:
+        pos, m, b, hit = per_row[(r.msg_partition, r.msg_offset)]
+        assert r.pos == pos and r.violation == hit
+        assert math.isclose(r.rolling_avg, m, rel_tol=1e-12) and math.isclose(r.baseline, b, rel_tol=1e-12)
+    got = {(r.id, r.start_ts): r.num_anomaly for r in band.band_anomalies(readings, window=f"{seconds} seconds", wrap=wrap).collect()}
+    assert got == per_window
