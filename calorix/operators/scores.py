@@ -257,52 +257,54 @@ def approx_daily_counts(
 ) -> DataFrame:
     """Seasonal Hybrid ESD counts per series with sketch medians, for full-rate days.
 
-    The decomposition is the per-series kernel. The test itself is native:
-    the median of ``x``, and the median and MAD of the residuals, come from
-    mergeable ``percentile_approx`` sketches (rank error at most ``n / accuracy``),
-    and are held fixed over the ``max_anomalies`` steps; removing at most that many
-    points moves a median by at most half as many ranks, so this stays within the
-    same rank tolerance for series of more than a few hundred points. Only the
-    highest scores of each series, found through a sketch threshold, are ranked
-    exactly. Returns id, day, start_ts, last_ts, n and num_anomaly.
+    The decomposition is the per-series kernel. The test is native: the median
+    of ``x`` and the median and MAD of the residuals come from ``percentile_approx``
+    sketches (rank error at most ``n / accuracy``) and are held fixed over the
+    ``max_anomalies`` steps; removing at most that many points moves a median by
+    at most half as many ranks, so this stays within the same rank tolerance for
+    series of more than a few hundred points. Only the highest scores of each
+    series, found through a sketch threshold, are ranked exactly. The kernel's
+    output is already partitioned by series, so every statistic is a window
+    aggregate over that partitioning with no further shuffle. Returns id, day,
+    start_ts, last_ts, n and num_anomaly.
     """
-    # The kernel output feeds several aggregates; materialise it once in the shared checkpoint folder.
+    key = SERIES_KEY
+    whole = Window.partitionBy(*key)
+    # The kernel output feeds several passes; materialise it once in the shared checkpoint folder.
     checkpoint_root(means.sparkSession)
     parts = seasonal_decompose(means).checkpoint(eager=True)
-    key = SERIES_KEY
-    x_med = parts.groupBy(*key).agg(
-        F.percentile_approx("x", 0.5, accuracy).alias("_xmed"),
-        F.count(F.lit(1)).cast("int").alias("n"),
-        F.min("start_ts").alias("_first"),
-        F.max("start_ts").alias("_last"),
+    stats = parts.select(
+        *key, "pos", "x", "seasonal",
+        F.percentile_approx("x", 0.5, accuracy).over(whole).alias("_xmed"),
+        F.count(F.lit(1)).over(whole).cast("int").alias("n"),
+        F.min("start_ts").over(whole).alias("_first"),
+        F.max("start_ts").over(whole).alias("_last"),
+    ).withColumn("_r", F.col("x") - F.col("seasonal") - F.col("_xmed"))
+    centred = stats.withColumn("_c", F.percentile_approx("_r", 0.5, accuracy).over(whole)).withColumn(
+        "_d", F.abs(F.col("_r") - F.col("_c"))
     )
-    resid = parts.join(x_med, key).withColumn("_r", F.col("x") - F.col("seasonal") - F.col("_xmed"))
-    centre = resid.groupBy(*key).agg(F.percentile_approx("_r", 0.5, accuracy).alias("_c"))
-    dev = resid.join(centre, key).withColumn("_d", F.abs(F.col("_r") - F.col("_c")))
-    spread = dev.groupBy(*key).agg((F.percentile_approx("_d", 0.5, accuracy) * F.lit(mad_scale)).alias("_mad"))
-    scored = dev.join(spread, key).where(F.col("_mad") > 0).withColumn("_score", F.col("_d") / F.col("_mad"))
+    scored = centred.withColumn("_mad", F.percentile_approx("_d", 0.5, accuracy).over(whole) * F.lit(mad_scale))
+    scored = scored.withColumn("_score", F.when(F.col("_mad") > 0, F.col("_d") / F.col("_mad")))
     # A ladder of sketch quantiles; each series takes the highest level that still
     # leaves more rows above it than steps plus the sketch's rank error.
     levels = [0.0, 0.5, 0.9, 0.99, 0.999, 0.9999, 0.99999]
-    cuts = scored.groupBy(*key, "n").agg(F.percentile_approx("_score", levels, accuracy).alias("_q"))
+    scored = scored.withColumn("_q", F.percentile_approx("_score", levels, accuracy).over(whole))
     slack = F.ceil(F.col("n") / F.lit(accuracy)) * 2 + F.lit(max_anomalies + 1)
     room = [F.when((F.lit(1.0 - lv) * F.col("n") >= slack) | F.lit(lv == 0.0), F.get(F.col("_q"), i))
             for i, lv in enumerate(levels)]
-    cut = cuts.select(*key, F.coalesce(*reversed(room)).alias("_cut"))
-    top = scored.join(cut, key).where(F.col("_score") >= F.col("_cut"))
+    top = scored.where(F.col("_score").isNotNull() & (F.col("_score") >= F.coalesce(*reversed(room))))
     ranked = top.withColumn(
-        "step", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("_score").desc(), F.col("pos").asc()))
+        "step", F.row_number().over(whole.orderBy(F.col("_score").desc(), F.col("pos").asc()))
     ).where((F.col("step") <= max_anomalies) & (F.col("n") - F.col("step") + 1 >= 3))
     judged = ranked.withColumn(
-        "_lambda", grubbs_threshold_column(F.col("n") - F.col("step") + 1, alpha)
-    ).withColumn("_passes", F.col("_score") > F.col("_lambda"))
+        "_passes", F.col("_score") > grubbs_threshold_column(F.col("n") - F.col("step") + 1, alpha)
+    )
     counts = judged.groupBy(*key).agg(
         F.coalesce(F.max(F.when(F.col("_passes"), F.col("step"))), F.lit(0)).cast("int").alias("num_anomaly")
     )
-    return x_med.join(counts, key, "left").select(
-        *key,
-        F.col("_first").alias("start_ts"),
-        F.col("_last").alias("last_ts"),
-        "n",
-        F.coalesce(F.col("num_anomaly"), F.lit(0)).alias("num_anomaly"),
+    spans = stats.groupBy(*key).agg(
+        F.first("_first").alias("start_ts"), F.first("_last").alias("last_ts"), F.first("n").alias("n")
+    )
+    return spans.join(counts, key, "left").select(
+        *key, "start_ts", "last_ts", "n", F.coalesce(F.col("num_anomaly"), F.lit(0)).alias("num_anomaly")
     )
