@@ -92,3 +92,20 @@ def test_quarantine_summary_and_retries_like_python(spark, scale):
         g = retried[v]
         assert g[0] == copies and g[1] == first.replace(tzinfo=None) and g[2] == last.replace(tzinfo=None)
         assert g[3] == (json.loads(v)["id"] if python_reason(v) is None else None)
+
+
+def test_replay_round_trips_every_valid_record(spark, tmp_path):
+    from calorix.plans import ingest
+    from calorix import schemas
+
+    folder = data_dir("odd")
+    target = str(tmp_path / "replay")
+    encoded = ingest.reading_replay(spark, folder, folder=target)
+    lines = spark.read.text(target)
+    assert lines.count() == encoded.count()
+    replayed = encoded.selectExpr("'plant-temps' AS topic", "msg_partition", "msg_offset",
+                                  "CAST(value AS BINARY) AS value", "CAST(NULL AS TIMESTAMP) AS broker_ts")
+    replayed = spark.createDataFrame(replayed.rdd, schemas.TOPIC_RECORDS)
+    original = {(r.msg_partition, r.msg_offset): (r.id, r.time, r.val) for r in M.decode_messages(tables.topic_records(spark, folder)).collect()}
+    again = {(r.msg_partition, r.msg_offset): (r.id, r.time, r.val) for r in M.decode_messages(replayed).collect()}
+    assert again == original
