@@ -156,3 +156,18 @@ def test_rows_and_counts_match_brute_force(spark, seconds, wrap):
         assert math.isclose(r.rolling_avg, m, rel_tol=1e-12) and math.isclose(r.baseline, b, rel_tol=1e-12)
     got = {(r.id, r.start_ts): r.num_anomaly for r in band.band_anomalies(readings, window=f"{seconds} seconds", wrap=wrap).collect()}
     assert got == per_window
+
+
+def test_window_stddev_and_span_brute_force(spark):
+    folder = data_dir("odd")
+    rows = detection.readings(spark, folder).dropDuplicates(["topic", "msg_partition", "msg_offset"]).collect()
+    groups = {}
+    for r in rows:
+        key = (r.id, math.floor(r.time.timestamp() / 5) * 5)
+        groups.setdefault(key, []).append(r)
+    expected = {k: (len(v), _half_up(statistics.stdev([r.val for r in v]), 3) if len(v) > 1 else None,
+                    min(r.time for r in v), max(r.time for r in v)) for k, v in groups.items()}
+    sd = {(r.id, r.window_start.timestamp()): (r.n, r.std_temp) for r in detection.window_stddev(spark, folder).collect()}
+    span = {(r.id, r.window_start.timestamp()): (r.start_ts, r.end_ts) for r in detection.series_span(spark, folder).collect()}
+    assert {k: v[:2] for k, v in expected.items()} == sd
+    assert {k: v[2:] for k, v in expected.items()} == span

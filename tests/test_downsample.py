@@ -42,3 +42,23 @@ def test_ties_round_half_away_from_zero(spark):
     t0 = dt.datetime(2024, 3, 4, 10, 0, 0)
     assert out[(1, t0)] == 32.01 and out[(1, t0 + dt.timedelta(seconds=1))] == 40.0
     assert out[(2, t0)] == -32.01
+
+
+def test_minute_counts_and_collected_series(spark):
+    import pyarrow.parquet as pq
+
+    rows = detection.readings(spark, data_dir("odd")).dropDuplicates(["topic", "msg_partition", "msg_offset"]).collect()
+    counts = {}
+    for r in rows:
+        key = (r.id, math.floor(r.time.timestamp() / 60) * 60)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.id, r.start_ts.timestamp()): r.n for r in detection.downsample_minute(spark, data_dir("odd")).collect()}
+    assert got == counts
+    from calorix.plans import history
+
+    df = pq.read_table(f"{data_dir('odd')}/second_means.parquet").to_pandas()
+    df = df.dropna(subset=["downsample_avg"]).drop_duplicates()
+    df["day"] = df["start_ts"].dt.tz_convert("UTC").dt.date
+    series = {(r.id, r.day): (r.n, list(r.vals)) for r in history.collect_series(spark, data_dir("odd")).collect()}
+    for (sensor, day), g in df.sort_values(["start_ts", "downsample_avg"]).groupby(["id", "day"]):
+        assert series[(sensor, day)] == (len(g), g["downsample_avg"].tolist())
