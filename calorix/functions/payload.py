@@ -43,19 +43,24 @@ def is_json_object(text: Column, parsed: Column) -> Column:
 
 
 def ts_seconds(ts_text: Column) -> Column:
-    """Parse ``yyyy-MM-ddTHH:mm:ss`` as UTC regardless of the session time zone; null when invalid."""
+    """Parse ``yyyy-MM-ddTHH:mm:ss`` as UTC regardless of the session time zone; null when invalid.
+
+    The exact shape is checked first, so the fast ISO-8601 cast (with an explicit
+    ``Z``) only ever sees that shape; impossible dates such as 02-30 give null.
+    """
     exact = ts_text.rlike(TS_PATTERN)
-    parsed = F.try_to_timestamp(F.concat(ts_text, F.lit("Z")), F.lit("yyyy-MM-dd'T'HH:mm:ssX"))
-    return F.when(exact, parsed)
+    return F.when(exact, F.concat(ts_text, F.lit("Z")).try_cast("timestamp"))
 
 
 def millis_value(millis_text: Column) -> Column:
-    """Milliseconds as an int: 0 when missing, null when not an integer 0-999."""
+    """Milliseconds as an int: 0 when missing, null when not an integer 0-999.
+
+    Digit text of any length is read as a number (leading zeros allowed); values
+    beyond the integer range fail the cast and are rejected like any value above 999.
+    """
     digits = millis_text.rlike("^[0-9]+$")
-    significant = F.regexp_replace(millis_text, "^0+", "")
-    small = F.length(significant) <= 3
-    value = F.when(significant == "", F.lit(0)).otherwise(significant.try_cast("int"))
-    return F.when(millis_text.isNull(), F.lit(0)).when(digits & small, F.when(value <= 999, value))
+    value = millis_text.try_cast("int")
+    return F.when(millis_text.isNull(), F.lit(0)).when(digits, F.when(value <= 999, value))
 
 
 def finite(x: Column) -> Column:
