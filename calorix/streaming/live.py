@@ -197,15 +197,25 @@ def downsample_stream(records: DataFrame, every: str = DOWNSAMPLE_BUCKET, latene
     )
 
 
-def rejection_stream(records: DataFrame, retention: str = "1 hour") -> DataFrame:
-    """Undecodable records, each record once.
+def rejection_stream(records: DataFrame) -> DataFrame:
+    """Undecodable records of a record stream, with their reason and payload text.
 
-    Copies of a record are identical, broker time included, so deduplicating on
-    identity plus broker time lets the state expire with a broker-time watermark;
-    reading time plays no part, so late readings are kept.
+    Stateless, so no watermark applies and late records are kept; copies of a
+    record are removed within each micro-batch by :func:`quarantine_writer` and
+    across micro-batches when the quarantine folder is read (:func:`read_quarantine`).
     """
-    rejected = M.rejected_records(records).withWatermark("broker_ts", retention)
-    return rejected.dropDuplicates([*M.RECORD_ID, "broker_ts"])
+    return M.rejected_records(records)
+
+
+def quarantine_writer(folder: str) -> Callable[[DataFrame, int], None]:
+    """Idempotent per-batch appends of rejected records, copies within the batch removed."""
+    return lambda batch, batch_id: idempotent_append(batch.dropDuplicates(M.RECORD_ID), batch_id, folder)
+
+
+def read_quarantine(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The quarantine folder, one row per record identity."""
+    stored = _read(spark, folder, ["topic", *REJECT_COLUMNS])
+    return None if stored is None else stored.dropDuplicates(M.RECORD_ID).select(*REJECT_COLUMNS)
 
 
 def start(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str, name: str,
@@ -227,7 +237,7 @@ def run_band_detection(records: DataFrame, results: str, quarantine: str, checkp
     return [
         start(band_window_stream(records), appender(results, by_day="start_ts"), f"{checkpoints}/detection",
               "band_detection", trig),
-        start(rejection_stream(records), appender(quarantine), f"{checkpoints}/quarantine", "quarantine", trig),
+        start(rejection_stream(records), quarantine_writer(quarantine), f"{checkpoints}/quarantine", "quarantine", trig),
     ]
 
 
@@ -291,12 +301,12 @@ def dual_stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     queries = run_band_detection(records, f"{work}/results", f"{work}/quarantine", f"{work}/checkpoints", trig)
     queries.append(run_downsampling(records, f"{work}/means", f"{work}/checkpoints", trig))
     _until_done(queries)
-    sinks = {"window_results": ("results", RESULT_COLUMNS), "second_means": ("means", MEAN_COLUMNS),
-             "quarantine": ("quarantine", REJECT_COLUMNS)}
-    parts = []
-    for sink, (sub, cols) in sinks.items():
-        df = _read(spark, f"{work}/{sub}", cols)
-        parts.append((sink, df.count() if df is not None else 0))
+    stored = {
+        "window_results": _read(spark, f"{work}/results", RESULT_COLUMNS),
+        "second_means": _read(spark, f"{work}/means", MEAN_COLUMNS),
+        "quarantine": read_quarantine(spark, f"{work}/quarantine"),
+    }
+    parts = [(sink, df.count() if df is not None else 0) for sink, df in stored.items()]
     return spark.createDataFrame(parts, "sink string, rows bigint")
 
 
@@ -304,9 +314,9 @@ def stream_rejections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Route undecodable records of the replayed topic to a quarantine folder and return its rows."""
     work = fresh_folder(spark, "stream-rejections")
     records = file_topic_stream(spark, tables_dir)
-    start(rejection_stream(records), appender(f"{work}/quarantine"), f"{work}/checkpoints", "rejections",
+    start(rejection_stream(records), quarantine_writer(f"{work}/quarantine"), f"{work}/checkpoints", "rejections",
           {"availableNow": True}).awaitTermination()
-    out = _read(spark, f"{work}/quarantine", REJECT_COLUMNS)
+    out = read_quarantine(spark, f"{work}/quarantine")
     return out if out is not None else _empty(spark, "msg_partition int, msg_offset bigint, broker_ts timestamp, reason string, raw string")
 
 
