@@ -162,8 +162,9 @@ def kernel_partitions(spark) -> int:
 
     The kernels' input is small in bytes, so adaptive execution would coalesce it
     into a handful of tasks; an explicit partition count keeps every core busy.
+    Several tasks per core even out the hashing of a few long series.
     """
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
 
 
 def by_series(points: DataFrame) -> DataFrame:
