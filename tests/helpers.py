@@ -1,4 +1,4 @@
-"""Builders for small, hand-made inputs."""
+"""Builders for small, hand-made inputs; every payload built here is made up for the tests."""
 
 from __future__ import annotations
 
