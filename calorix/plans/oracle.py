@@ -120,6 +120,14 @@ SELECT id, CAST(timezone('UTC', start_ts) AS DATE) AS day, SUM(r)::BIGINT AS row
 FROM s GROUP BY id, CAST(timezone('UTC', start_ts) AS DATE)
 """
 
+#: Statements whose results are computed floating-point values; they agree with
+#: the Spark jobs to rounding noise, not bit for bit.
+APPROXIMATE_SQL = {
+    "zscore": ZSCORE_SQL,
+    "robust_zscore": ROBUST_ZSCORE_SQL,
+}
+
+#: Statements whose results are integers, texts, times or copied values, equal bit for bit.
 ORACLE_SQL = {
     "sensor_totals": SENSOR_TOTALS_SQL,
     "clean_window_results": CLEAN_WINDOW_RESULTS_SQL,
@@ -131,8 +139,6 @@ ORACLE_SQL = {
     "sensor_day_spans": SENSOR_DAY_SPANS_SQL,
     "rank_by_anomalies": RANK_BY_ANOMALIES_SQL,
     "order_by_time": ORDER_BY_TIME_SQL,
-    "zscore": ZSCORE_SQL,
-    "robust_zscore": ROBUST_ZSCORE_SQL,
     "latest_status": LATEST_STATUS_SQL,
     "enrich_locations": ENRICH_LOCATIONS_SQL,
     "sensor_day_quality": SENSOR_DAY_QUALITY_SQL,

@@ -48,7 +48,7 @@ def test_against_duckdb_sql(spark, scale, name):
     con.execute("SET TimeZone='UTC'")
     for table in ("window_flags", "second_means", "sensor_sites"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    expected = con.execute(oracle.ORACLE_SQL[name]).fetchall()
+    expected = con.execute({**oracle.ORACLE_SQL, **oracle.APPROXIMATE_SQL}[name]).fetchall()
     got = JOBS[name](spark, folder).collect()
     got_rows = [tuple(r) for r in got]
     exp = _bag([tuple(v.astimezone(None).replace(tzinfo=None) if hasattr(v, "astimezone") and getattr(v, "tzinfo", None) else v for v in r) for r in expected])
