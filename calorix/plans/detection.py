@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from calorix.operators import band
 from calorix.operators.downsample import downsample
 from calorix.sources import tables
-from calorix.sources.messages import valid_readings
+from calorix.sources.messages import SERIES_FIELDS, valid_readings
 
 #: Fraction of topic records sampled to find oversized series before the full pass.
 SAMPLE_FRACTION = 0.01
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid readings of the captured topic (copies not yet removed)."""
-    return valid_readings(tables.topic_records(spark, tables_dir))
+    """Valid readings of the captured topic with the fields the series jobs use (copies not yet removed)."""
+    return valid_readings(tables.topic_records(spark, tables_dir), fields=SERIES_FIELDS)
 
 
 def sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Readings decoded from a sample of the records; used only to size the work."""
     records = tables.topic_records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=29)
-    return valid_readings(records)
+    return valid_readings(records, fields=("id", "time"))
 
 
 def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

@@ -41,27 +41,36 @@ def classify_records(records: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", P.rejection_reason(F.col("value"), F.col("_text"), F.col("_p")))
 
 
-def valid_readings(records: DataFrame, spread_input: bool = True) -> DataFrame:
+#: Every field a valid reading can carry, in output order.
+READING_FIELDS = ("topic", "msg_partition", "msg_offset", "broker_ts", "id", "ts_text", "millis_text", "time", "val")
+#: The fields the detectors and the downsampler use.
+SERIES_FIELDS = ("topic", "msg_partition", "msg_offset", "id", "time", "val")
+
+
+def valid_readings(records: DataFrame, spread_input: bool = True, fields: tuple[str, ...] = READING_FIELDS) -> DataFrame:
     """Valid readings, one row per stored row (copies of a record not yet removed).
 
-    Columns: topic, msg_partition, msg_offset, broker_ts, id, ts_text, millis_text, time, val.
-    The payload bytes are projected away here so that no shuffle ever carries them.
+    Columns: ``fields`` out of topic, msg_partition, msg_offset, broker_ts, id,
+    ts_text, millis_text, time, val. Asking only for what a job uses keeps
+    unused columns out of the scan. The payload bytes are projected away here
+    so that no shuffle ever carries them.
 
     The rows are emitted through a generator so that the optimizer cannot push
     the validity test below the parse and re-evaluate ``from_json`` inside it.
     """
     classified = classify_records(spread(records) if spread_input and not records.isStreaming else records)
-    row = F.struct(
-        F.col("topic"),
-        F.col("msg_partition"),
-        F.col("msg_offset"),
-        F.col("broker_ts"),
-        F.col("_p.id").alias("id"),
-        F.col("_p.ts").alias("ts_text"),
-        F.col("_p.millis").alias("millis_text"),
-        P.reading_time(F.col("_p")).alias("time"),
-        F.col("_p.val").alias("val"),
-    )
+    available = {
+        "topic": F.col("topic"),
+        "msg_partition": F.col("msg_partition"),
+        "msg_offset": F.col("msg_offset"),
+        "broker_ts": F.col("broker_ts"),
+        "id": F.col("_p.id").alias("id"),
+        "ts_text": F.col("_p.ts").alias("ts_text"),
+        "millis_text": F.col("_p.millis").alias("millis_text"),
+        "time": P.reading_time(F.col("_p")).alias("time"),
+        "val": F.col("_p.val").alias("val"),
+    }
+    row = F.struct(*[available[f] for f in fields])
     return classified.select(F.inline(F.when(F.col("reason").isNull(), F.array(row))))
 
 

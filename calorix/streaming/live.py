@@ -84,7 +84,7 @@ def live_readings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
     a set instead, so identical copies count once and only readings whose window
     has closed are dropped.
     """
-    return M.valid_readings(records, spread_input=False).withWatermark("time", lateness)
+    return M.valid_readings(records, spread_input=False, fields=M.SERIES_FIELDS).withWatermark("time", lateness)
 
 
 # -- idempotent sinks -----------------------------------------------------------------------------
