@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from calorix.operators import band
+from calorix.operators import series as S
 from calorix.operators.downsample import downsample
 from calorix.sources import tables
 from calorix.sources.messages import SERIES_FIELDS, valid_readings
@@ -30,10 +31,18 @@ def sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SAM
 
 
 def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
-    """Band context of every valid reading of the captured topic."""
+    """Band context of every valid reading of the captured topic.
+
+    A series cannot hold more rows than the whole table, so when the table's row
+    count (read from the Parquet footers) is within the per-task budget the
+    sampling pass that looks for oversized series is skipped.
+    """
+    budget = options.pop("max_rows", S.DEFAULT_MAX_ROWS)
+    if tables.topic_records(spark, tables_dir).count() <= budget:
+        return band.band_context(readings(spark, tables_dir), max_rows=budget, detect_hot=False, **options)
     return band.band_context(
         readings(spark, tables_dir), sample=sampled_readings(spark, tables_dir), sample_fraction=SAMPLE_FRACTION,
-        **options,
+        max_rows=budget, **options,
     )
 
 
