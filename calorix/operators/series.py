@@ -118,6 +118,7 @@ def _chunk_repairs(hot_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     by_series = Window.partitionBy(*keys)
     ordered = by_series.orderBy("_chunk")
     before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    all_ordered = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rep = summary.select(
         "*",
         F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_offset"),
@@ -130,7 +131,7 @@ def _chunk_repairs(hot_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.lag("_cn", 1).over(ordered).alias("_p_cn"),
         F.lag("_c_last1", 2).over(ordered).alias("_pp_last1"),
         F.lead("_c_first1", 1).over(ordered).alias("_n_first1"),
-        F.last("_c_last1").over(by_series.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_s_last1"),
+        F.last("_c_last1").over(all_ordered).alias("_s_last1"),
     )
     mean = F.col("_ssum") / F.col("_sn")
     rep = rep.withColumn("_smean", mean)
