@@ -171,3 +171,31 @@ def test_window_stddev_and_span_brute_force(spark):
     span = {(r.id, r.window_start.timestamp()): (r.start_ts, r.end_ts) for r in detection.series_span(spark, folder).collect()}
     assert {k: v[:2] for k, v in expected.items()} == sd
     assert {k: v[2:] for k, v in expected.items()} == span
+
+
+def test_one_window_with_a_third_of_all_rows(spark):
+    """A hot sensor window split into many chunks gives the same per-reading values as one task."""
+    import random
+
+    from tests.helpers import payload, records
+
+    random.seed(11)
+    rows, offset = [], 0
+    for i in range(3000):  # the hot window: sensor 7, many readings sharing a millisecond
+        rows.append((i % 9, offset, payload(7, (i // 3) * 0.001, round(32 + random.gauss(0, 0.1) + (5 if i % 997 == 0 else 0), 2)), 1))
+        offset += 1
+    for sensor in range(1, 21):
+        for i in range(300):
+            rows.append((i % 9, offset, payload(sensor, 5 + i * 0.01, round(30 + random.gauss(0, 0.2), 2)), 2))
+            offset += 1
+    rows += rows[:50]  # copies of records
+    readings = valid_readings(records(spark, rows))
+    cols = ["pos", "rolling_avg", "baseline", "std_temp", "violation", "last_rolling_avg", "n"]
+    plain = {(r.msg_partition, r.msg_offset): tuple(r[c] for c in cols) for r in band.band_context(readings, detect_hot=False).collect()}
+    split = {(r.msg_partition, r.msg_offset): tuple(r[c] for c in cols)
+             for r in band.band_context(readings, max_rows=150, sample_fraction=1.0).collect()}
+    assert plain.keys() == split.keys() and len(plain) == 3000 + 20 * 300
+    for k, a in plain.items():
+        b = split[k]
+        assert a[0] == b[0] and a[3] == b[3] and a[4] == b[4] and a[6] == b[6], (k, a, b)
+        assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[1:3] + a[5:6], b[1:3] + b[5:6]))
