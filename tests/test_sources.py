@@ -46,3 +46,23 @@ def test_range_predicates_cover_every_value_once():
 
     for v in (-5, 0, 10, 33.4, 50, 99, 100, 1000):
         assert sum(holds(p, v) for p in numeric[:-1]) == 1, (v, bounds)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_downsampling_pre_aggregates_before_its_key_shuffle(spark):
+    from calorix.plans import detection
+
+    plan = _plan(detection.downsample_batch(spark, data_dir("sf0.001")))
+    assert "hashpartitioning(topic" in plan and "partial_sum" in plan
+    assert "ReadSchema: struct<topic:string,msg_partition:int,msg_offset:bigint,value:binary>" in plan
+
+
+def test_newest_rows_are_bounded_at_the_scan(spark):
+    from calorix.plans import reports
+
+    plan = _plan(reports.latest_status(spark, data_dir("sf0.001")))
+    assert "TakeOrderedAndProject(limit=90" in plan
+    assert "DataFilters: [((start_ts" in plan and "Subquery" in plan
