@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from calorix.functions.tdist import grubbs_threshold_column
 from calorix.operators import kernels as K
-from calorix.operators.history import day_series_points
+from calorix.operators.history import day_series_points, utc_day
 from calorix.session import checkpoint_root
 
 SERIES_KEY = ["id", "day"]
@@ -172,8 +172,24 @@ def by_series(points: DataFrame) -> DataFrame:
     return points.repartition(kernel_partitions(points.sparkSession), *SERIES_KEY)
 
 
+def series_input(points: DataFrame) -> DataFrame:
+    """Points (id, day, start_ts, x) partitioned by series, identical points once.
+
+    The day follows from ``start_ts``, so removing copies on (id, day, start_ts, x)
+    happens inside the series partitioning: one shuffle instead of two.
+    """
+    return by_series(points.select("id", "day", "start_ts", "x")).dropDuplicates(["id", "day", "start_ts", "x"])
+
+
+def raw_series_points(means: DataFrame) -> DataFrame:
+    """Non-null means as series points (id, day, start_ts, x), copies not yet removed."""
+    return means.where(F.col("downsample_avg").isNotNull()).select(
+        "id", utc_day(F.col("start_ts")).alias("day"), "start_ts", F.col("downsample_avg").alias("x")
+    )
+
+
 def _grouped_input(means: DataFrame) -> DataFrame:
-    return by_series(day_series_points(means).select("id", "day", "start_ts", "x"))
+    return series_input(raw_series_points(means))
 
 
 def seasonal_decompose(means: DataFrame, period: int | None = None) -> DataFrame:
@@ -246,7 +262,7 @@ def daily_counts(
             "last_ts": pdf["start_ts"].iloc[-1], "n": len(y), "num_anomaly": J, "lone": J == 1,
         }])
 
-    return by_series(points.select("id", "day", "start_ts", "x")).groupBy(*SERIES_KEY).applyInPandas(run, COUNT_SCHEMA)
+    return series_input(points).groupBy(*SERIES_KEY).applyInPandas(run, COUNT_SCHEMA)
 
 
 def approx_daily_counts(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from calorix import schemas
 from calorix.operators import scores as S
 from calorix.operators.downsample import downsample
-from calorix.operators.history import day_series_points, day_slice, utc_day
+from calorix.operators.history import day_slice, utc_day
 from calorix.operators.ordering import global_rank
 from calorix.plans import detection
 from calorix.session import fresh_folder
@@ -104,7 +104,7 @@ def daily_anomalies(means: DataFrame, day: dt.date | str | None = None, hybrid:
                     mad_scale: float = 1.0, lone_as_none: bool = False) -> DataFrame:
     """Daily table rows for one UTC day (or every day when ``day`` is None)."""
     source = means if day is None else day_slice(means, day)
-    points = day_series_points(source)
+    points = S.raw_series_points(source)
     counts = S.daily_counts(points, hybrid=hybrid, max_anomalies=MAX_ANOMALIES, alpha=ALPHA, mad_scale=mad_scale)
     return daily_table(counts, lone_as_none)
 
