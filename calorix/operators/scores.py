@@ -26,8 +26,11 @@ MODES = {"classical": False, "hybrid": True}
 
 
 def series_points(means: DataFrame) -> DataFrame:
-    """Points of every sensor-day series with ``pos``: id, day, pos, start_ts, x."""
-    points = day_series_points(means)
+    """Points of every sensor-day series with ``pos``: id, day, pos, start_ts, x.
+
+    Partitioned once by series; copies are removed and positions numbered inside it.
+    """
+    points = raw_series_points(means).repartition(*SERIES_KEY).dropDuplicates(["id", "day", "start_ts", "x"])
     w = Window.partitionBy(*SERIES_KEY).orderBy("start_ts", "x")
     return points.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
 
@@ -85,6 +88,7 @@ def max_deviate(means: DataFrame) -> DataFrame:
 
 
 def series_sizes(means: DataFrame) -> DataFrame:
+    """Number of distinct points of every sensor-day series."""
     return day_series_points(means).groupBy(*SERIES_KEY).agg(F.count(F.lit(1)).cast("int").alias("n"))
 
 
