@@ -48,10 +48,12 @@ def collect_series(means: DataFrame) -> DataFrame:
     A sensor-day holds at most one point per second (plus the rare second written
     twice), so every list is bounded by the length of a day.
     """
-    points = day_series_points(means)
-    gathered = points.groupBy("id", "day").agg(
-        F.array_sort(F.collect_list(F.struct(F.col("start_ts").alias("t"), F.col("x").alias("v")))).alias("_s")
+    points = means.where(F.col("downsample_avg").isNotNull()).select(
+        "id", utc_day(F.col("start_ts")).alias("day"), "start_ts", F.col("downsample_avg").alias("x")
     )
+    # Identical rows become equal structs, removed inside the group: one shuffle.
+    pairs = F.collect_list(F.struct(F.col("start_ts").alias("t"), F.col("x").alias("v")))
+    gathered = points.groupBy("id", "day").agg(F.array_sort(F.array_distinct(pairs)).alias("_s"))
     return gathered.select(
         "id",
         "day",
