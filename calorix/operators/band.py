@@ -62,7 +62,7 @@ def band_context(
         max_rows=max_rows,
         sample_fraction=sample_fraction,
         detect_hot=detect_hot,
-        sample=None if sample is None else with_window_start(sample.select("id", "time"), window),
+        sample=None if sample is None else with_window_start(sample, window),
     )
     v = F.col("val")
     rolling = _mean_of(F.col("prev1"), v, F.col("next1"))

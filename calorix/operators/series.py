@@ -69,6 +69,33 @@ def find_hot_series(
     )
 
 
+def find_hot_copies(
+    sample: DataFrame,
+    identity: Sequence[str],
+    max_rows: int = DEFAULT_MAX_ROWS,
+    fraction: float = DEFAULT_SAMPLE_FRACTION,
+) -> DataFrame:
+    """Record identities whose copies alone exceed ``max_rows`` (estimated from a ``fraction`` sample).
+
+    Each returned identity stands for at least ``max_rows`` rows, so the result
+    has at most ``total_rows / max_rows`` rows.
+    """
+    est = sample.groupBy(*identity).agg((F.count(F.lit(1)) / F.lit(fraction)).alias("_copies"))
+    return est.where(F.col("_copies") > F.lit(max_rows)).select(*identity)
+
+
+def _collapse_hot_copies(df: DataFrame, identity: Sequence[str], hot_ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` with the copies of hot identities reduced to one row each.
+
+    Those rows go through a partial aggregate, so their copies collapse within
+    every map task before any shuffle; all other rows are untouched.
+    """
+    ids = F.broadcast(hot_ids)
+    normal = df.join(ids, list(identity), "left_anti")
+    collapsed = df.join(ids, list(identity), "left_semi").dropDuplicates(list(identity))
+    return normal.unionByName(collapsed)
+
+
 def _tag_chunks(df: DataFrame, keys: Sequence[str], time_col: str, hot: DataFrame | None) -> DataFrame:
     if hot is None:
         return df
@@ -192,12 +219,17 @@ def ordered_series(
     keys = list(keys)
     if hot is None and detect_hot:
         source = df if sample is None else sample
-        candidates = find_hot_series(
-            source, keys, time_col, max_rows, sample_fraction, presampled=sample is not None
-        )
+        if sample is None and sample_fraction < 1.0:
+            source = df.sample(withReplacement=False, fraction=sample_fraction, seed=17)
+        candidates = find_hot_series(source, keys, time_col, max_rows, sample_fraction, presampled=True)
         hot_rows = candidates.collect()  # bounded: at most total_rows / max_rows entries
         if hot_rows:
             hot = df.sparkSession.createDataFrame(hot_rows, candidates.schema)
+        if distinct_on and all(c in source.columns for c in distinct_on):
+            copies = find_hot_copies(source, distinct_on, max_rows, sample_fraction)
+            copy_rows = copies.collect()  # bounded like the hot series
+            if copy_rows:
+                df = _collapse_hot_copies(df, distinct_on, df.sparkSession.createDataFrame(copy_rows, copies.schema))
     tagged = _tag_chunks(df, keys, time_col, hot)
     # ``_hot`` depends on the key only; keeping it in the partitioning lets the
     # filter on it reach below the window, so the chunk summaries touch hot rows only.

@@ -27,7 +27,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Readings decoded from a sample of the records; used only to size the work."""
     records = tables.topic_records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=29)
-    return valid_readings(records, fields=("id", "time"))
+    return valid_readings(records, fields=("topic", "msg_partition", "msg_offset", "id", "time"))
 
 
 def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

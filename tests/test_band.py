@@ -199,3 +199,17 @@ def test_one_window_with_a_third_of_all_rows(spark):
         b = split[k]
         assert a[0] == b[0] and a[3] == b[3] and a[4] == b[4] and a[6] == b[6], (k, a, b)
         assert all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[1:3] + a[5:6], b[1:3] + b[5:6]))
+
+
+def test_copies_of_one_record_holding_a_third_of_all_rows(spark):
+    """Copies of one record are collapsed before the series shuffle and count once."""
+    from tests.helpers import payload, records
+
+    rows = [(i % 9, i, payload(1 + i % 12, (i // 12) * 0.01, 30.0 + (i % 7) / 10), 1) for i in range(2400)]
+    rows += [(3, 99_999, payload(5, 1.234, 31.5), 1)] * 1200  # one record stored 1,200 times
+    readings = valid_readings(records(spark, rows))
+    plain = {tuple(r) for r in band.band_anomalies(readings, detect_hot=False).collect()}
+    guarded_ctx = band.band_context(readings, max_rows=300, sample_fraction=1.0)
+    guarded = {tuple(r) for r in band.window_results(guarded_ctx).collect()}
+    assert guarded == plain
+    assert guarded_ctx.where("msg_offset = 99999").count() == 1
