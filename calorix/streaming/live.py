@@ -55,14 +55,21 @@ def file_topic_stream(spark: SparkSession, folder: str, table: str = "temp_messa
     return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
 
 
-def kafka_topic_stream(spark: SparkSession, brokers: str, topic: str, options: dict | None = None) -> DataFrame:
-    """Records of a Kafka topic with the captured-record columns (needs the Kafka connector)."""
+def kafka_topic_stream(spark: SparkSession, brokers: str, topic: str, options: dict | None = None,
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Records of a Kafka topic with the captured-record columns (needs the Kafka connector).
+
+    ``max_offsets_per_trigger`` caps each micro-batch, which bounds the state a
+    catch-up after downtime can add in one batch.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", brokers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     raw = reader.load()
