@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 SPACE = " \t\n\x0b\f\r"
 SPACES = r"[\x20\x09-\x0D]+"
-SYMBOLS = "#*$%&|<>"
+SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 
 #: Openings of lines that pages carry around their text.
@@ -30,11 +30,6 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def occurrences(text: Column, characters: str) -> Column:
-    """How many of the given characters ``text`` has."""
-    return F.char_length(text) - F.char_length(F.translate(text, characters, ""))
-
-
 def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
     """Number of words inside windows of consecutive words that occur more than once, the first time included."""
 
@@ -51,9 +46,10 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
         ))["total"]
 
     def hashes(listed: Column) -> Column:
-        return F.transform(
-            F.sequence(F.lit(1), F.size(listed) - window + 1), lambda i: F.xxhash64(F.slice(listed, i, window))
-        )
+        found = bound(F.transform(listed, lambda word: F.xxhash64(word)), lambda own: F.transform(
+            own, lambda h, i: F.xxhash64(h, *(F.get(own, i + k) for k in range(1, window)))
+        ))
+        return F.slice(found, F.lit(1), F.size(listed) - window + 1)
 
     several = bound(words, lambda listed: F.when(F.size(listed) > window, bound(hashes(listed), lambda found: F.when(
         F.size(F.array_distinct(found)) < F.size(found), covered(found)
@@ -63,8 +59,8 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether a line with at least one word reads like text."""
-    words = occurrences(line, " ") + 1
-    symbols, shouts = occurrences(line, SYMBOLS), occurrences(line, "!")
+    words = F.regexp_count(line, F.lit(" ")) + 1
+    symbols, shouts = F.regexp_count(line, F.lit(SYMBOL)), F.regexp_count(line, F.lit("!"))
     strewn = (symbols >= 3) & (3 * symbols >= words)
     shouted = (shouts >= 3) & (2 * shouts >= words)
     stock = (F.char_length(line) < 120) & line.rlike(BOILERPLATE)
@@ -84,8 +80,8 @@ def judge_documents(docs: DataFrame, least_left: float = 0.5) -> DataFrame:
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
     measured = docs.withColumns({
-        "word_chars": F.char_length(F.translate(text, SPACE, "")).cast("long"),
-        "n_symbols": occurrences(text, SYMBOLS).cast("long"),
+        "word_chars": (F.char_length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long"),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
         "_words": bound(words, lambda w: F.struct(F.size(w).cast("long").alias("n"), repeated_words(w).alias("repeated"))),
         "_lines": bound(lines, lambda found: F.struct(
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("repeated"),

@@ -168,7 +168,7 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW_WORDS, crowded: int = C
     """
     runs = stored(text_runs(texts, window), "window-runs", "lz4")
     owners = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = stored(runs.join(owners.where("low < high"), "minimiser", "left_semi").distinct(), "shared-runs")
+    shared = stored(runs.join(owners.where("low < high"), "minimiser", "left_semi"), "shared-runs")
     place = F.struct("doc_id", "text_key", "start", "windows")
     firsts = stored(shared.groupBy("minimiser", "digest").agg(F.min(place).alias("first")), "first-runs")
     mixed = firsts.groupBy("minimiser").agg(F.count("*").alias("members")).where("members > 1")
@@ -185,7 +185,8 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW_WORDS, crowded: int = C
     found = shared.join(settled, ["minimiser", "digest"]).where("doc_id > first or repeated is not null")
     repeated = F.when(F.col("doc_id") == F.col("first"), F.col("repeated"))
     return found.groupBy("doc_id", "text_key").agg(
-        F.collect_list(F.struct("start", "windows", repeated.alias("repeated"))).alias("spans")
+        # A set, since a repeated row brings each of its runs again.
+        F.collect_set(F.struct("start", "windows", repeated.alias("repeated"))).alias("spans")
     )
 
 

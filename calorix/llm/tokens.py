@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +30,29 @@ class ChunkIds(dict):
         self.dtype = id_type(self.tokenizer.get_vocab_size())
         whole, parts = self.encode("Ab, c\n\td"), [self.encode(x) for x in ("Ab,", "c", "d")]
         self.by_chunk = whole == b"".join(parts)
+        self.model = self.tokenizer.model
+        self.by_word = self.encode("Tab.") == self.of_letters(b"tab") + self.encode(".")
+
+    def packed(self, ids: list[int]) -> bytes:
+        return pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.dtype).tobytes()
+        return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def of_letters(self, word: bytes) -> bytes:
+        """Ids of lower-case ASCII letters, which normalization and splitting leave as they are."""
+        return self.packed([token.id for token in self.model.tokenize(word.decode())])
 
     def __missing__(self, chunk: bytes) -> bytes:
-        ids = self[chunk] = self.encode(chunk.decode())
+        word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1:] in (b".", b",") else (chunk, b"")
+        if not self.by_word or not word.isalpha():
+            ids = self.encode(chunk.decode())
+        elif mark or not word.islower():
+            # Letters and the mark after them are split anyway, and case is dropped.
+            ids = self[word.lower()] + (self[mark] if mark else b"")
+        else:
+            ids = self.of_letters(word)
+        self[chunk] = ids
         return ids
 
     def of(self, text: bytes) -> bytes:
