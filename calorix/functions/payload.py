@@ -19,9 +19,9 @@ from calorix import schemas
 #: Rejection reasons, in the order in which they are tested.
 REASONS = ("null_payload", "not_utf8", "not_json", "bad_id", "bad_ts", "bad_millis", "bad_val")
 
-TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _JSON_SPACE = " \t\r\n"
-_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE"}
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": "_corrupt_record", "mode": "PERMISSIVE", "allowSingleQuotes": "false"}
 
 
 def payload_text(value: Column) -> Column:
@@ -35,9 +35,16 @@ def parse_payload(text: Column) -> Column:
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one well-formed JSON object (surrounding JSON whitespace allowed)."""
+    """True when ``text`` is one well-formed JSON object (surrounding JSON whitespace allowed).
+
+    The object parse stops at the end of the first object. When a brace closes before the end of the
+    text, a second parse as the only element of an array makes sure that nothing follows the object.
+    """
     stripped = F.btrim(text, F.lit(_JSON_SPACE))
-    shaped = stripped.startswith("{") & stripped.endswith("}")
+    one_brace = F.locate("}", stripped) == F.char_length(stripped)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    alone = one_brace | F.coalesce(F.size(elements) == 1, F.lit(False))
+    shaped = stripped.startswith("{") & stripped.endswith("}") & alone
     text_parse_ok = F.from_json(text, schemas.PAYLOAD_TEXT, _PARSE_OPTIONS)["_corrupt_record"].isNull()
     return shaped & F.when(parsed["_corrupt_record"].isNull(), F.lit(True)).otherwise(text_parse_ok)
 
@@ -58,7 +65,7 @@ def millis_value(millis_text: Column) -> Column:
     Digit text of any length is read as a number (leading zeros allowed); values
     beyond the integer range fail the cast and are rejected like any value above 999.
     """
-    digits = millis_text.rlike("^[0-9]+$")
+    digits = millis_text.rlike(r"^[0-9]+\z")
     value = millis_text.try_cast("int")
     return F.when(millis_text.isNull(), F.lit(0)).when(digits, F.when(value <= 999, value))
 

@@ -1,9 +1,10 @@
 """Exact and display rounding as JVM expressions.
 
 * Means of readings are computed exactly: each value is taken at its shortest
-  decimal form (up to 6 decimals), summed as a decimal, and the mean is rounded
+  decimal form (up to 14 decimals), summed as a decimal, and the mean is rounded
   half away from zero with exact integer arithmetic, so neither partitioning nor
-  summation order can change a result.
+  summation order can change a result. A group with a value of a billion or more
+  has a floating-point mean instead, which no finite value can make overflow.
 * Display rounding is half to even applied to the shortest round-trip decimal
   form of a double (``bround``), so 0.0125 gives 0.012 and 0.0135 gives 0.014.
 """
@@ -14,13 +15,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Decimal type used to sum readings exactly.
-EXACT = T.DecimalType(24, 6)
+#: Decimal type used to sum readings exactly, and the size from which values don't fit it.
+EXACT = T.DecimalType(23, 14)
+LARGE = 1e9
+#: Large values are scaled down by this power of two, which is exact, before they are summed.
+SHRINK = 2.0**60
 
 
-def exact_sum(value: Column) -> Column:
-    """Aggregate: exact decimal sum of the values (nulls ignored)."""
-    return F.sum(value.cast(EXACT))
+def exact_mean(value: Column, scale: int = 2) -> Column:
+    """Aggregate: mean of the finite values (nulls ignored), rounded half away from zero to ``scale`` decimals."""
+    small = F.sum(F.when(F.abs(value) < LARGE, value).cast(EXACT))
+    large = F.round(F.avg(value / SHRINK) * SHRINK, scale)
+    return F.when(F.max(F.abs(value)) < LARGE, rounded_mean(small, F.count(value), scale)).otherwise(large)
+
+
+def exact_list_mean(values: Column, scale: int = 2) -> Column:
+    """The same as :func:`exact_mean` for an array of finite values."""
+    total_type = T.DecimalType(33, EXACT.scale)
+    zero = F.lit(0).cast(total_type)
+    small = F.aggregate(values, zero, lambda total, x: (total + x.cast(EXACT)).cast(total_type))
+    large = F.aggregate(F.array_sort(values), F.lit(0.0), lambda total, x: total + x / SHRINK) / F.size(values) * SHRINK
+    has_large = F.exists(values, lambda x: F.abs(x) >= LARGE)
+    return F.when(has_large, F.round(large, scale)).otherwise(rounded_mean(small, F.size(values), scale))
 
 
 def floor_div(numerator: Column, denominator: Column) -> Column:
@@ -36,7 +52,7 @@ def floor_div(numerator: Column, denominator: Column) -> Column:
 def rounded_mean(total: Column, count: Column, scale: int = 2) -> Column:
     """Mean ``total / count`` rounded half away from zero to ``scale`` decimals, as a double.
 
-    ``total`` must be an exact decimal sum (see :func:`exact_sum`).
+    ``total`` must be an exact decimal sum of type ``EXACT``.
     """
     unit = 10**scale
     doubled = F.abs(total) * F.lit(2 * unit) + count

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from calorix.functions.rounding import exact_sum, rounded_mean
+from calorix.functions.rounding import exact_mean
 
 RECORD_ID = ["topic", "msg_partition", "msg_offset"]
 
@@ -19,7 +19,7 @@ def downsample(readings: DataFrame, every: str = "1 second", scale: int = 2, wit
     """
     distinct = readings.select(*RECORD_ID, "id", "time", "val").dropDuplicates(RECORD_ID)
     buckets = distinct.groupBy("id", F.window("time", every).alias("bucket")).agg(
-        exact_sum(F.col("val")).alias("_sum"), F.count("val").alias("n")
+        exact_mean(F.col("val"), scale).alias("downsample_avg"), F.count("val").alias("n")
     )
     cols = [
         "id",
@@ -28,5 +28,5 @@ def downsample(readings: DataFrame, every: str = "1 second", scale: int = 2, wit
     ]
     if with_count:
         cols.append("n")
-    cols.append(rounded_mean(F.col("_sum"), F.col("n"), scale).alias("downsample_avg"))
+    cols.append("downsample_avg")
     return buckets.select(*cols)

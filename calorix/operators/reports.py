@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from calorix.functions.display import status_color, status_label
 from calorix.functions.rounding import half_even
 from calorix.operators.band import anomaly_flag
-from calorix.operators.ordering import checked_broadcast, global_rank, top_rows
+from calorix.operators.ordering import global_rank, top_rows
 
 #: Default number of newest rows on the status map.
 LATEST_ROWS = 90
@@ -67,7 +67,7 @@ def site_positions(sites: DataFrame) -> DataFrame:
 
 def enrich_locations(rows: DataFrame, sites: DataFrame) -> DataFrame:
     """Left join of rows to distinct positions on ``id``; unknown sensors keep null coordinates."""
-    return rows.join(checked_broadcast(site_positions(sites)), "id", "left")
+    return rows.join(site_positions(sites), "id", "left")
 
 
 def display_rows(results: DataFrame, sites: DataFrame, scale: int = 3) -> DataFrame:
@@ -110,7 +110,7 @@ def sensor_map(results: DataFrame, sites: DataFrame, n: int = LATEST_ROWS, scale
     ``distinct=False`` is for results known to hold no repeated rows.
     """
     latest = top_rows(results, latest_order(), n, "start_ts", distinct)
-    joined = latest.join(checked_broadcast(site_positions(sites)), "id", "left")
+    joined = latest.join(site_positions(sites), "id", "left")
     std = half_even(F.col("std_temp"), scale)
     rol = half_even(F.col("rol_avg_read"), scale)
     return joined.select(
@@ -139,7 +139,7 @@ def top_sensors(results: DataFrame, sites: DataFrame, n: int = TOP_SENSORS, scal
     # The window orders only the ``n`` rows left after the limit.
     by_total = Window.orderBy(F.col("tot_anom").desc(), F.col("id").asc())
     ranked = ranked.withColumn("rank", F.row_number().over(by_total).cast("int"))
-    joined = ranked.join(checked_broadcast(site_positions(sites)), "id", "left")
+    joined = ranked.join(site_positions(sites), "id", "left")
     return joined.select(
         "rank",
         "id",

@@ -120,17 +120,16 @@ def run_daily_job(spark: SparkSession, tables_dir: str, day: dt.date | str, fold
 
 
 def _all_days(spark: SparkSession, tables_dir: str, folder: str | None = None, **options) -> DataFrame:
-    """Run the daily job for every UTC day present, then read the daily table back."""
+    """Fill the daily table with every UTC day present, in one pass, then read it back."""
     target = folder or fresh_folder(spark, "daily")
-    days = [r["day"] for r in _means(spark, tables_dir).select(utc_day(F.col("start_ts")).alias("day")).distinct().collect()]
-    for day in sorted(days):
-        run_daily_job(spark, tables_dir, day, target, **options)
-    stored = spark.read.parquet(target)
+    rows = daily_anomalies(_means(spark, tables_dir), **options)
+    write_daily(rows, target)
+    stored = spark.read.schema(rows.schema).parquet(target)
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.DAILY_RESULTS.fields])
 
 
 def daily_sensor_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Seasonal Hybrid ESD outlier count per sensor and UTC day, written day by day to the daily table."""
+    """Seasonal Hybrid ESD outlier count per sensor and UTC day, written to the daily table."""
     return _all_days(spark, tables_dir)
 
 

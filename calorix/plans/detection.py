@@ -24,7 +24,7 @@ def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_readings(tables.topic_records(spark, tables_dir), fields=SERIES_FIELDS)
 
 
-def sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
+def _sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Readings decoded from a sample of the records; used only to size the work."""
     records = tables.topic_records(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=29)
     return valid_readings(records, fields=("topic", "msg_partition", "msg_offset", "id", "time"))
@@ -41,7 +41,7 @@ def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     if tables.topic_records(spark, tables_dir).count() <= budget:
         return band.band_context(readings(spark, tables_dir), max_rows=budget, detect_hot=False, **options)
     return band.band_context(
-        readings(spark, tables_dir), sample=sampled_readings(spark, tables_dir), sample_fraction=SAMPLE_FRACTION,
+        readings(spark, tables_dir), sample=_sampled_readings(spark, tables_dir), sample_fraction=SAMPLE_FRACTION,
         max_rows=budget, **options,
     )
 

@@ -21,15 +21,19 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, folder: str) -> None:
-    """Append rejected records to a quarantine folder (Parquet, partitioned by reason)."""
+    """Append rejected records (with their topic) to a quarantine folder (Parquet, partitioned by reason)."""
     rejected.write.mode("append").partitionBy("reason").parquet(folder)
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Records that are not valid readings, written to a quarantine folder and read back from it."""
+    """Records that are not valid readings, written to a quarantine folder and read back from it.
+
+    The folder may hold earlier runs over the same topic: each record comes back once.
+    """
     folder = quarantine or fresh_folder(spark, "quarantine")
-    write_quarantine(M.rejected_messages(_records(spark, tables_dir)), folder)
-    stored = spark.read.parquet(folder)
+    rejected = M.rejected_records(_records(spark, tables_dir)).dropDuplicates(M.RECORD_ID)
+    write_quarantine(rejected, folder)
+    stored = spark.read.schema(rejected.schema).parquet(folder).dropDuplicates(M.RECORD_ID)
     return stored.select("msg_partition", "msg_offset", "broker_ts", "reason", "raw")
 
 
@@ -59,9 +63,10 @@ def reading_replay(spark: SparkSession, tables_dir: str, folder: str | None = No
 
 def publish_text(encoded: DataFrame, folder: str) -> None:
     """Write the wire-format payloads as text lines, one sub-folder per topic partition, in offset order."""
+    tasks = int(encoded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        encoded.repartition("msg_partition")
-        .sortWithinPartitions("msg_offset")
+        encoded.repartitionByRange(tasks, "msg_partition", "msg_offset")
+        .sortWithinPartitions("msg_partition", "msg_offset")
         .select("msg_partition", "value")
         .write.mode("append")
         .partitionBy("msg_partition")

@@ -13,8 +13,11 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet table with its declared schema (no inference, pruned and pushed down)."""
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    """Read one Parquet table with its declared schema (no inference, pruned and pushed down).
+
+    Partition columns that a writer added, such as the live sinks' day and batch, are left out.
+    """
+    return spark.read.schema(schema).parquet(table_path(tables_dir, name)).select(*schema.fieldNames())
 
 
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from calorix import schemas
-from calorix.functions.rounding import EXACT, rounded_mean
+from calorix.functions.rounding import exact_list_mean
 from calorix.operators.band import window_results_from_rows
 from calorix.operators.history import utc_day
 from calorix.operators.reports import LATEST_ROWS, latest_order
@@ -33,6 +32,8 @@ DETECTION_WINDOW = "5 seconds"
 DOWNSAMPLE_BUCKET = "1 second"
 DOWNSAMPLE_TRIGGER = "10 seconds"
 DETECTION_TRIGGER = "5 seconds"
+#: Versions of a derived live table that are kept for readers that still use an older one.
+KEPT_VERSIONS = 3
 
 
 # -- sources ------------------------------------------------------------------------------------
@@ -131,8 +132,13 @@ def appender(folder: str, by_day: str | None = None) -> Callable[[DataFrame, int
     return lambda batch, batch_id: idempotent_append(batch, batch_id, folder, by_day)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the versions stored under ``folder`` (sub-folders ``v=<id>``)."""
+    """Batch ids of the complete versions stored under ``folder`` (sub-folders ``v=<id>``)."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -141,7 +147,8 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     out = []
     for status in fs.listStatus(path):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v="):
+        finished = status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+        if finished and name.startswith("v="):
             out.append(int(name[2:]))
     return sorted(out)
 
@@ -151,8 +158,10 @@ def versioned_state(folder: str, update: Callable[[DataFrame | None, DataFrame],
 
     Batch ``b`` reads the newest version written by an earlier batch, combines it
     with the batch rows and writes version ``b`` (overwriting a partial earlier
-    attempt), so a replayed batch is applied exactly once.
+    attempt), so a replayed batch is applied exactly once. Of the versions that
+    this writer made, the newest :data:`KEPT_VERSIONS` stay.
     """
+    made: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -163,6 +172,9 @@ def versioned_state(folder: str, update: Callable[[DataFrame | None, DataFrame],
             earlier = [v for v in _versions(spark, folder) if v < batch_id]
             previous = spark.read.parquet(f"{folder}/v={earlier[-1]}") if earlier else None
             update(previous, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
+            made.append(batch_id)
+            while len(made) > KEPT_VERSIONS:
+                _remove(spark, f"{folder}/v={made.pop(0)}")
         finally:
             batch.unpersist()
 
@@ -192,15 +204,11 @@ def downsample_stream(records: DataFrame, every: str = DOWNSAMPLE_BUCKET, latene
     buckets = readings.groupBy("id", F.window("time", every).alias("bucket")).agg(
         F.collect_set(F.struct("msg_partition", "msg_offset", "val")).alias("_rows")
     )
-    total_type = T.DecimalType(38, EXACT.scale)
-    total = F.aggregate(
-        "_rows", F.lit(0).cast(total_type), lambda acc, r: (acc + r["val"].cast(EXACT)).cast(total_type)
-    )
     return buckets.select(
         "id",
         F.col("bucket.start").alias("start_ts"),
         F.col("bucket.end").alias("end_ts"),
-        rounded_mean(total, F.size("_rows")).alias("downsample_avg"),
+        exact_list_mean(F.col("_rows.val")).alias("downsample_avg"),
     )
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from calorix.functions.display import float_text
-from calorix.functions.rounding import exact_sum, half_even, rounded_mean
+from calorix.functions.rounding import exact_mean, half_even
 
 VALUES = [0.1, 32.0, 32.013, 1e7, 12345678.123, 1e16, 1.5e-5, 1e-4, 0.001, -0.0, -2.5, 123456789012345.6,
           2.5e-3, 1.2345e20, float("nan"), 0.0125, 7.0, 1e15, -1e-7, 31.009999999999998]
@@ -24,5 +24,5 @@ def test_half_even_at_shortest_decimal(spark, value, expected):
 def test_exact_mean_rounding(spark):
     rows = [(1, 32.00), (1, 32.01), (2, -0.005), (2, -0.005), (3, 0.125), (4, 1.0), (4, 1.0), (4, 1.01), (5, 0.1), (5, 0.2)]
     df = spark.createDataFrame(rows, "k int, v double")
-    got = {r.k: r.m for r in df.groupBy("k").agg(rounded_mean(exact_sum(F.col("v")), F.count("v")).alias("m")).collect()}
+    got = {r.k: r.m for r in df.groupBy("k").agg(exact_mean(F.col("v")).alias("m")).collect()}
     assert got == {1: 32.01, 2: -0.01, 3: 0.13, 4: 1.0, 5: 0.15}
