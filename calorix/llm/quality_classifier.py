@@ -20,6 +20,8 @@ from calorix.llm.stages import stored
 #: Labelled documents used to fit the classifier, chosen by a hash of their ids.
 TRAINING_ROWS = 5000
 RIDGE = 1.0
+#: Up to this many host and path pairs (some 50 bytes each), their records are broadcast to the documents.
+BROADCAST_PATHS = 200_000
 #: Evidence is capped at these log-odds, so that one document can't outweigh its site without limit.
 FIRMEST = 6.0
 
@@ -80,7 +82,7 @@ def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_RO
 
     found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(sample, "doc_id")
     # An id may repeat in either table; the bound on rows holds all the same.
-    chosen = found.limit(rows).select("quality", features("text").alias("features")).collect()
+    chosen = found.select("quality", features("text").alias("features")).limit(rows).collect()
     inputs = np.array([np.frombuffer(r.features, np.float32) for r in chosen], float)
     return TextClassifier.fit(inputs, np.array([r.quality > 0 for r in chosen], float))
 
@@ -125,6 +127,9 @@ def classify(docs: DataFrame, model: TextClassifier, host: str, path: str, least
     host_mean = (F.col("host_good") + host_weight * overall) / (F.col("host_n") + host_weight)
     path_weight = agreement(known, host_mean)
 
+    if paths.count() <= BROADCAST_PATHS:
+        known = F.broadcast(known)
+
     # A document's own evidence is taken out of its site's record before the two are combined.
     others_host = (F.col("host_good") - chance + host_weight * overall) / (F.col("host_n") - 1 + host_weight)
     others_path = (F.col("good") - chance + path_weight * others_host) / (F.col("n") - 1 + path_weight)
