@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
-from struct import pack
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,9 @@ from pyspark.sql import functions as F
 #: Distinct chunks remembered per Python worker (about 250 bytes each); the memo starts anew beyond it.
 MEMO_CHUNKS = 900_000
 
+#: Letters of one code point in every normal form used here, with a lower case of one letter: ASCII and Latin-1.
+LETTERS = [c for c in map(chr, range(256)) if c.isalpha()]
+
 
 class ChunkIds(dict):
     """Ids of text chunks as packed little-endian integers, encoded on first use.
@@ -31,25 +35,29 @@ class ChunkIds(dict):
         whole, parts = self.encode("Ab, c\n\td"), [self.encode(x) for x in ("Ab,", "c", "d")]
         self.by_chunk = whole == b"".join(parts)
         self.model = self.tokenizer.model
-        self.by_word = self.encode("Tab.") == self.of_letters(b"tab") + self.encode(".")
+        split = self.tokenizer.pre_tokenizer
+        self.spelling = {ord(c): split.pre_tokenize_str(c)[0][0] for c in LETTERS} if split else {}
+        self.by_word = self.encode("Été.#") == self.of_letters("été") + self.encode(".#")
 
     def packed(self, ids: list[int]) -> bytes:
-        return pack(f"<{len(ids)}{'H' if self.dtype == '<u2' else 'I'}", *ids)
+        return array("H" if self.dtype == "<u2" else "I", ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         return self.packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def of_letters(self, word: bytes) -> bytes:
-        """Ids of lower-case ASCII letters, which normalization and splitting leave as they are."""
-        return self.packed([token.id for token in self.model.tokenize(word.decode())])
+    def of_letters(self, word: str) -> bytes:
+        """Ids of lower-case letters of :data:`LETTERS`, which are neither normalized nor split further."""
+        spelt = word if word.isascii() else word.translate(self.spelling)
+        return self.packed([token.id for token in self.model.tokenize(spelt)])
 
     def __missing__(self, chunk: bytes) -> bytes:
-        word, mark = (chunk[:-1], chunk[-1:]) if chunk[-1:] in (b".", b",") else (chunk, b"")
-        if not self.by_word or not word.isalpha():
-            ids = self.encode(chunk.decode())
-        elif mark or not word.islower():
-            # Letters and the mark after them are split anyway, and case is dropped.
-            ids = self[word.lower()] + (self[mark] if mark else b"")
+        text = chunk.decode()
+        word = text.rstrip(punctuation)
+        if not self.by_word or not word.isalpha() or max(word) > LETTERS[-1]:
+            ids = self.encode(text)
+        elif len(word) < len(text) or not word.islower():
+            # Letters and the marks after them are split anyway, and case is dropped.
+            ids = self[word.lower().encode()] + (self[text[len(word) :].encode()] if len(word) < len(text) else b"")
         else:
             ids = self.of_letters(word)
         self[chunk] = ids

@@ -14,7 +14,7 @@ from calorix.llm.idcoder import decode_ids, encode_ids
 from calorix.llm.packing import hilbert_position, pack_documents, sequence_tokens
 from calorix.llm.pieces import PrefixTable, encode_and_decode, piece_model_path
 from calorix.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
-from calorix.llm.tokens import word_tokenizer_path
+from calorix.llm.tokens import ChunkIds, word_tokenizer_path
 
 
 def expected_ids(docs):
@@ -25,6 +25,18 @@ def expected_ids(docs):
     )
 
 
+def test_remembered_chunks_equal_the_library():
+    with open(word_tokenizer_path(), encoding="utf-8") as f:
+        ids = ChunkIds(f.read())
+    pick = random.Random(5)
+    parts = ["the", "THE", "Straße", "ÀÉ", "ñ", "ª", "µ", "÷", "İ", "Σς", "e\u0301", "日本", "7", "42", "'s", "'", ".", "**",
+             "<|endoftext|>", "<|", "|>", "-", " ", "\n", "\u00a0", "\x1c", "x", "Y"]
+    texts = ["".join(pick.choice(parts) for _ in range(pick.randint(0, 9))) for _ in range(4000)]
+    assert ids.by_chunk and ids.by_word
+    for text in texts:
+        assert ids.of(text.encode()) == ids.packed(ids.tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
 def test_hilbert_curve_visits_every_cell_by_single_steps():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     order = np.argsort(hilbert_position(cells, 3))
