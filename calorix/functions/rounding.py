@@ -29,16 +29,6 @@ def exact_mean(value: Column, scale: int = 2) -> Column:
     return F.when(F.max(F.abs(value)) < LARGE, rounded_mean(small, F.count(value), scale)).otherwise(large)
 
 
-def exact_list_mean(values: Column, scale: int = 2) -> Column:
-    """The same as :func:`exact_mean` for an array of finite values."""
-    total_type = T.DecimalType(33, EXACT.scale)
-    zero = F.lit(0).cast(total_type)
-    small = F.aggregate(values, zero, lambda total, x: (total + x.cast(EXACT)).cast(total_type))
-    large = F.aggregate(F.array_sort(values), F.lit(0.0), lambda total, x: total + x / SHRINK) / F.size(values) * SHRINK
-    has_large = F.exists(values, lambda x: F.abs(x) >= LARGE)
-    return F.when(has_large, F.round(large, scale)).otherwise(rounded_mean(small, F.size(values), scale))
-
-
 def floor_div(numerator: Column, denominator: Column) -> Column:
     """Exact ``floor(numerator / denominator)`` for non-negative decimals and positive integers.
 

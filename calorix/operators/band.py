@@ -159,48 +159,3 @@ def series_span(readings: DataFrame, window: str = "5 seconds") -> DataFrame:
     return framed.groupBy("id", "window_start").agg(
         F.min("time").alias("start_ts"), F.max("time").alias("end_ts")
     )
-
-
-def window_results_from_rows(grouped: DataFrame, k: float = 3.0, min_count: int = 2) -> DataFrame:
-    """Window results from one row per series holding its readings as an array.
-
-    ``grouped`` has ``id`` and ``rows``: an array of structs (time, msg_partition,
-    msg_offset, val) in any order. The same rules as :func:`band_context` are
-    applied with higher-order array functions, which is what a streaming
-    aggregation allows (analytic windows are not available on streams).
-    """
-    arr = grouped.select("id", F.array_sort("rows").alias("_a"))
-    vals = arr.select("id", "_a", F.transform("_a", lambda r: r["val"]).alias("_v"))
-    n = F.size("_v")
-    mean = F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + x) / n
-    stats = vals.select("*", n.alias("_n"), mean.alias("_mean"), F.array_min("_v").alias("_min"), F.array_max("_v").alias("_max"))
-    var = F.aggregate("_v", F.lit(0.0), lambda acc, x: acc + (x - F.col("_mean")) * (x - F.col("_mean"))) / (F.col("_n") - 1)
-    stats = stats.withColumn("_sd", half_up(F.when(F.col("_n") > 1, F.sqrt(var)), 3))
-
-    def neighbour_mean(i):
-        before = F.get(F.col("_v"), i - 1)
-        after = F.get(F.col("_v"), i + 1)
-        total = F.coalesce(before, F.lit(0.0)) + F.get(F.col("_v"), i) + F.coalesce(after, F.lit(0.0))
-        return total / (F.lit(1) + before.isNotNull().cast("int") + after.isNotNull().cast("int"))
-
-    rolled = stats.withColumn("_m", F.transform("_v", lambda x, i: neighbour_mean(i)))
-    last_mean = F.get(F.col("_m"), F.col("_n") - 1)
-    testable = F.col("_sd").isNotNull() & (F.col("_min") != F.col("_max"))
-
-    def violates(i):
-        base = F.when(i == 0, last_mean).otherwise(F.get(F.col("_m"), i - 1))
-        x = F.get(F.col("_v"), i)
-        return testable & ((x > base + F.lit(k) * F.col("_sd")) | (x < base - F.lit(k) * F.col("_sd")))
-
-    counted = rolled.withColumn(
-        "_count", F.size(F.filter(F.sequence(F.lit(0), F.col("_n") - 1), violates)).cast("int")
-    )
-    return counted.select(
-        "id",
-        F.get(F.col("_a"), 0)["time"].alias("start_ts"),
-        F.get(F.col("_a"), F.col("_n") - 1)["time"].alias("end_ts"),
-        F.col("_sd").alias("std_temp"),
-        F.col("_count").alias("num_anomaly"),
-        anomaly_flag(F.col("_count"), min_count).alias("anomaly"),
-        last_mean.alias("rol_avg_read"),
-    )

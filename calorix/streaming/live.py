@@ -3,7 +3,9 @@
 The topic is read with a declared schema, either from Kafka or, offline, as a
 file stream of captured records with the same columns. Event time is the
 reading time; a 10-second watermark closes windows, readings whose window has
-already closed are dropped, and each closed window is emitted exactly once.
+already closed are dropped. The state holds single records, so a busy sensor's readings
+are spread over all tasks; once their window has closed, the batch operators turn
+them into results, exactly once.
 
 Sinks use ``foreachBatch`` with idempotent writes: every micro-batch goes to
 its own ``batch_id`` partition, written with dynamic partition overwrite, so a
@@ -20,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from calorix import schemas
-from calorix.functions.rounding import exact_list_mean
-from calorix.operators.band import window_results_from_rows
+from calorix.operators.band import band_anomalies
+from calorix.operators.downsample import downsample
 from calorix.operators.history import utc_day
 from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
@@ -88,9 +90,7 @@ def live_readings(records: DataFrame, lateness: str = LATENESS) -> DataFrame:
 
     Copies of a record are not removed here: a streaming deduplication would
     also drop every reading older than the watermark, even one whose window is
-    still open. The windowed aggregations below collect each window's records as
-    a set instead, so identical copies count once and only readings whose window
-    has closed are dropped.
+    still open. :func:`closed_readings` groups by window and record instead.
     """
     return M.valid_readings(records, spread_input=False, fields=M.SERIES_FIELDS).withWatermark("time", lateness)
 
@@ -189,27 +189,40 @@ def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
 # -- stream definitions -----------------------------------------------------------------------------
 
 
-def band_window_stream(records: DataFrame, window: str = DETECTION_WINDOW, lateness: str = LATENESS) -> DataFrame:
-    """Closed windows' results (append mode): one row per sensor and tumbling window."""
+def closed_readings(records: DataFrame, window: str, lateness: str = LATENESS) -> DataFrame:
+    """Readings of each tumbling window once it has closed (append mode), copies of a record removed.
+
+    All readings of a window arrive in the same micro-batch. The state has one
+    small row per record, placed by its whole identity, whichever sensor sent it.
+    """
     readings = live_readings(records, lateness)
-    grouped = readings.groupBy("id", F.window("time", window).alias("w")).agg(
-        F.collect_set(F.struct("time", "msg_partition", "msg_offset", "val")).alias("rows")
-    )
-    return window_results_from_rows(grouped)
+    kept = readings.groupBy(
+        F.window("time", window), *M.RECORD_ID, "id", F.unix_micros("time").alias("_micros"), "val"
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    return kept.select(*M.RECORD_ID, "id", F.timestamp_micros("_micros").alias("time"), "val")
 
 
-def downsample_stream(records: DataFrame, every: str = DOWNSAMPLE_BUCKET, lateness: str = LATENESS) -> DataFrame:
-    """Final per-second means of closed buckets (append mode)."""
-    readings = live_readings(records, lateness)
-    buckets = readings.groupBy("id", F.window("time", every).alias("bucket")).agg(
-        F.collect_set(F.struct("msg_partition", "msg_offset", "val")).alias("_rows")
-    )
-    return buckets.select(
-        "id",
-        F.col("bucket.start").alias("start_ts"),
-        F.col("bucket.end").alias("end_ts"),
-        exact_list_mean(F.col("_rows.val")).alias("downsample_avg"),
-    )
+def results_writer(operator: Callable[[DataFrame], DataFrame],
+                   writer: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer that hands the results of a batch operator on each micro-batch to ``writer``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # The operator looks for oversized series first; keep the rows so that the stream's own plan runs once.
+        batch = batch.persist()
+        try:
+            if not batch.isEmpty():
+                writer(operator(batch), batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def start_detection(records: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str, name: str,
+                    trigger: dict) -> StreamingQuery:
+    """Pass the results of closed detection windows, one row per sensor and window, to ``writer``."""
+    detect = results_writer(lambda readings: band_anomalies(readings, DETECTION_WINDOW), writer)
+    return start(closed_readings(records, DETECTION_WINDOW), detect, checkpoint, name, trigger)
 
 
 def rejection_stream(records: DataFrame) -> DataFrame:
@@ -250,8 +263,7 @@ def run_band_detection(records: DataFrame, results: str, quarantine: str, checkp
     """Start live detection: window results appended to ``results``, bad records to ``quarantine``."""
     trig = trigger or {"processingTime": DETECTION_TRIGGER}
     return [
-        start(band_window_stream(records), appender(results, by_day="start_ts"), f"{checkpoints}/detection",
-              "band_detection", trig),
+        start_detection(records, appender(results, by_day="start_ts"), f"{checkpoints}/detection", "band_detection", trig),
         start(rejection_stream(records), quarantine_writer(quarantine), f"{checkpoints}/quarantine", "quarantine", trig),
     ]
 
@@ -259,8 +271,8 @@ def run_band_detection(records: DataFrame, results: str, quarantine: str, checkp
 def run_downsampling(records: DataFrame, table: str, checkpoints: str, trigger: dict | None = None) -> StreamingQuery:
     """Start live downsampling: final per-second means appended to ``table`` every 10 seconds."""
     trig = trigger or {"processingTime": DOWNSAMPLE_TRIGGER}
-    return start(downsample_stream(records), appender(table, by_day="start_ts"), f"{checkpoints}/downsampling",
-                 "downsampling", trig)
+    means = results_writer(lambda readings: downsample(readings, DOWNSAMPLE_BUCKET), appender(table, by_day="start_ts"))
+    return start(closed_readings(records, DOWNSAMPLE_BUCKET), means, f"{checkpoints}/downsampling", "downsampling", trig)
 
 
 def _until_done(queries: list[StreamingQuery]) -> None:
@@ -354,8 +366,8 @@ def stream_sensor_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-sensor anomaly totals over the live window results, updated every micro-batch."""
     work = fresh_folder(spark, "stream-totals")
     records = file_topic_stream(spark, tables_dir)
-    start(band_window_stream(records), versioned_state(f"{work}/totals", _merge_totals), f"{work}/checkpoints",
-          "sensor_totals", {"availableNow": True}).awaitTermination()
+    start_detection(records, versioned_state(f"{work}/totals", _merge_totals), f"{work}/checkpoints",
+                    "sensor_totals", {"availableNow": True}).awaitTermination()
     out = latest_version(spark, f"{work}/totals")
     return out.select("id", "tot_anom", "windows") if out is not None else _empty(spark, "id bigint, tot_anom bigint, windows bigint")
 
@@ -364,8 +376,8 @@ def stream_latest_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-90 status rows, replaced after every micro-batch of live window results."""
     work = fresh_folder(spark, "stream-latest")
     records = file_topic_stream(spark, tables_dir)
-    start(band_window_stream(records), versioned_state(f"{work}/latest", _merge_latest), f"{work}/checkpoints",
-          "latest_status", {"availableNow": True}).awaitTermination()
+    start_detection(records, versioned_state(f"{work}/latest", _merge_latest), f"{work}/checkpoints",
+                    "latest_status", {"availableNow": True}).awaitTermination()
     out = latest_version(spark, f"{work}/latest")
     cols = ["id", "start_ts", "std_temp", "rol_avg_read", "num_anomaly", "anomaly"]
     return out.select(*cols) if out is not None else _empty(spark, "id bigint, start_ts timestamp, std_temp double, rol_avg_read double, num_anomaly int, anomaly boolean")

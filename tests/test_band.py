@@ -5,7 +5,6 @@ import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from calorix.operators import band
 from calorix.plans import detection
@@ -107,19 +106,6 @@ def test_single_exchange_plan(spark):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_stream_array_form_equals_window_form(spark):
-    readings = valid_readings(tables.topic_records(spark, data_dir("sf0.001"))).dropDuplicates(
-        ["topic", "msg_partition", "msg_offset"])
-    grouped = readings.groupBy("id", F.window("time", "5 seconds")).agg(
-        F.collect_list(F.struct("time", "msg_partition", "msg_offset", "val")).alias("rows"))
-    arrays = {(r.id, r.start_ts): tuple(r)[2:] for r in band.window_results_from_rows(grouped).collect()}
-    windows = {(r.id, r.start_ts): tuple(r)[2:] for r in band.band_anomalies(readings).collect()}
-    assert arrays.keys() == windows.keys()
-    for k in arrays:
-        a, w = arrays[k], windows[k]
-        assert a[0] == w[0] and a[1] == w[1] and a[2] == w[2] and a[3] == w[3], (k, a, w)
-
-
 def brute_force_rows(rows, seconds, wrap):
     """Per-reading rolling mean, baseline and violation flag, and per-window counts, in plain Python."""
     series = {}
