@@ -22,7 +22,7 @@ TRAINING_ROWS = 5000
 RIDGE = 1.0
 #: Up to this many host and path pairs (some 50 bytes each), their records are broadcast to the documents.
 BROADCAST_PATHS = 200_000
-#: Evidence is capped at these log-odds, so that one document can't outweigh its site without limit.
+#: In the sums of a site and path, evidence is capped at these log-odds, so that no document counts as certain there.
 FIRMEST = 6.0
 
 
@@ -68,7 +68,7 @@ class TextClassifier:
 
     def log_odds(self, texts: pd.Series) -> pd.Series:
         scores = [float((text_features(t) - self.mean) / self.scale @ self.weights) + self.intercept for t in texts]
-        return pd.Series(np.clip(np.array(scores, float), -FIRMEST, FIRMEST))
+        return pd.Series(np.array(scores, float))
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TextClassifier:
@@ -107,14 +107,15 @@ def classify(docs: DataFrame, model: TextClassifier, host: str, path: str, least
     """``docs`` with ``evidence``, ``site_quality``, ``quality`` and ``kept`` added (or replaced).
 
     ``evidence`` is the text's own log-odds of being good, ``site_quality`` the chance of a good document
-    at its ``host`` and ``path`` judged by the other documents there, and ``quality`` both combined.
+    at its ``host`` and ``path`` judged by the other documents there, and ``quality`` both combined. Only the
+    site's record is bounded, so a text that is clear enough outweighs any site.
     Documents with a ``quality`` of ``least`` or more are kept. Null hosts, and null paths of a host,
     are groups like any other. A null text is judged as an empty one. Repeated rows each count.
     """
     score = F.pandas_udf(model.log_odds, "double")
     given = [c for c in docs.columns if c not in ("evidence", "site_quality", "quality", "kept")]
     scored = docs.select(*given, score(F.col("text").cast("binary")).alias("evidence"))
-    chance = 1 / (1 + F.exp(-F.col("evidence")))
+    chance = 1 / (1 + F.exp(-F.least(F.greatest("evidence", F.lit(-FIRMEST)), F.lit(FIRMEST))))
 
     paths = docs.select(F.col(host).alias("_host"), F.col(path).alias("_path"), score(F.col("text").cast("binary")).alias("evidence"))
     paths = stored(paths.groupBy("_host", "_path").agg(F.count("*").alias("n"), F.sum(chance).alias("good")), "site-paths")

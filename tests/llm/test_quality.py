@@ -43,6 +43,18 @@ def test_bad_lines_go_and_a_document_of_them_is_rejected(spark):
     assert rows[1].clean_text == good and rows[1].kept and not rows[2].kept
 
 
+def test_a_clean_document_outweighs_a_large_source_of_bad_ones(spark):
+    # Invented texts: words for good documents, signs for bad ones.
+    good = "the river runs past the old mill and on to the sea where boats wait for the morning tide " * 5
+    bad = "x%%% q### z$$$ &&& k*** ### w%%% $$$ j&&& " * 10
+    rows = [(i, f"{good} {i}", "fair", "en") for i in range(860)] + [(i, f"{bad} {i}", "foul", "en") for i in range(1000, 1140)]
+    docs = spark.createDataFrame([*rows, (5000, f"{good} 7", "foul", "en")], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(r[0], int(r[0] < 1000)) for r in rows], "doc_id long, quality int")
+    judged = {r.doc_id: r for r in classify(docs, train_classifier(docs, labels), "source", "lang").collect()}
+    assert judged[5000].site_quality < 0.05 and judged[5000].kept
+    assert not any(judged[i].kept for i in range(1000, 1140))
+
+
 def test_classifier_on_held_out_documents(spark, odd_docs, no_docs):
     docs = spark.read.parquet(f"{data_dir('sf0.01')}/documents.parquet")
     labels = spark.read.parquet(f"{data_dir('sf0.01')}/labels.parquet").where("quality is not null")
