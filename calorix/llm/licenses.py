@@ -7,9 +7,10 @@ share of the wording's words that find a partner is its coverage.
 
 from __future__ import annotations
 
+import math
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,7 +21,12 @@ from pyspark.sql import functions as F
 from calorix.llm.license_texts import NOTICES
 
 WORD = re.compile(r"\w+(?:\.\w+)*")
+#: Versions are compared without a leading v and a closing .0.
+VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?")
 LEAST_COVERAGE = 0.8
+#: Wordings with fewer words must have all words that name the licence, which are those not in ``PLAIN_WORDS``.
+LONG_WORDING = 20
+PLAIN_WORDS = frozenset("this work is released licensed under the a license version international".split())
 
 FOUND = "doc_id long, notices array<struct<license: string, coverage: double, start: int, length: int>>"
 
@@ -67,47 +73,69 @@ def align(text: Sequence[str], wording: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def split_words(text: str) -> list[str]:
+    words = WORD.findall(text.lower())
+    versions = {w: m[1] for w in set(words) if w[-1].isdigit() and (m := VERSION.fullmatch(w))}
+    return [versions.get(w, w) for w in words] if versions else words
+
+
 @dataclass(frozen=True)
 class Wording:
     license: str
     words: tuple[str, ...]
-    key: str
-    """The word by which places to align are found: the one that fewest wordings have."""
-
-
-def wordings(notices: Sequence[tuple[str, str]]) -> list[Wording]:
-    split = [(name, tuple(WORD.findall(text.lower()))) for name, text in notices]
-    common = Counter(w for _, words in split for w in set(words))
-    return [
-        Wording(name, words, min(words, key=lambda w: (words.count(w) > 1, common[w], -len(w), w))) for name, words in split
-    ]
-
-
-def find_notices(text: str, known: Sequence[Wording], least: float) -> list[tuple[str, float, int, int]]:
+    distinct: frozenset[str]
+    least: int
+    """Number of words that must find a partner."""
+    names: frozenset[int]
+    """Positions of words that must be among them."""
+    anchors: tuple[int, ...]
+    """Positions of which every notice has one at least; places to align are found by them."""
+
+
+def wordings(notices: Sequence[tuple[str, str]], least: float) -> list[Wording]:
+    known = []
+    for name, text in notices:
+        words = tuple(split_words(text))
+        enough = max(1, math.ceil(least * len(words) - 1e-9))
+        rarest = sorted(range(len(words)), key=lambda i: (words.count(words[i]), -len(words[i]), i))
+        names = [i for i in rarest if words[i] not in PLAIN_WORDS] if len(words) < LONG_WORDING else []
+        anchors = names[:1] or rarest[: len(words) - enough + 1]
+        known.append(Wording(name, words, frozenset(words), enough, frozenset(names), tuple(anchors)))
+    return known
+
+
+def find_notices(text: str, known: Sequence[Wording]) -> list[tuple[str, float, int, int]]:
     """Licence, coverage, first word and length of each notice; overlapping finds keep the longest match."""
-    lower = text.lower()
-    present = [k for k in known if k.key in lower]
-    if not present:
+    words = split_words(text)
+    present = set(words)
+    likely = [
+        k for k in known
+        if (not k.names or k.words[k.anchors[0]] in present) and len(k.distinct - present) <= len(k.words) - k.least
+    ]
+    if not likely:
         return []
-    words = WORD.findall(lower)
-    places: dict[str, list[int]] = {k.key: [] for k in present}
+    sought = {k.words[j] for k in likely for j in k.anchors}
+    places = defaultdict(list)
     for i, word in enumerate(words):
-        if word in places:
+        if word in sought:
             places[word].append(i)
     found = []
-    for k in present:
-        offset, size = k.words.index(k.key), len(k.words)
+    for k in likely:
+        size = len(k.words)
         slack = size // 4 + 2
+        # Where the wording would start, and the last word that speaks for it.
+        starts = dict(sorted((i - j, i) for j in k.anchors for i in places[k.words[j]]))
         done = -1
-        for place in places[k.key]:
+        for begin, place in starts.items():
             if place <= done:
                 continue
-            start = max(0, place - offset - slack)
-            pairs = align(words[start : place + size - offset + slack], k.words)
-            if len(pairs) >= least * size:
+            start = max(0, begin - slack)
+            pairs = align(words[start : begin + size + slack], k.words)
+            if len(pairs) >= k.least and k.names <= {j for _, j in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
                 found.append((len(pairs), k.license, len(pairs) / size, first, last - first + 1))
-                done = last
+                if len(pairs) == size:
+                    done = last
     kept: list[tuple[str, float, int, int]] = []
     for _, name, coverage, first, length in sorted(found, key=lambda f: (-f[0], -f[2], f[1], f[3])):
         if all(first + length <= k[2] or k[2] + k[3] <= first for k in kept):
@@ -122,7 +150,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
     and empty texts have no notices. Repeated rows and null ids are handled row by row; other columns
     are ignored.
     """
-    known = wordings(notices)
+    known = wordings(notices, least)
     kind = pa.list_(pa.struct([
         ("license", pa.string()), ("coverage", pa.float64()), ("start", pa.int32()), ("length", pa.int32())
     ]))
@@ -131,7 +159,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES,
         names = ("license", "coverage", "start", "length")
         for batch in batches:
             found = [
-                [dict(zip(names, notice)) for notice in find_notices(text.as_py() or "", known, least)]
+                [dict(zip(names, notice)) for notice in find_notices(text.as_py() or "", known)]
                 for text in batch.column(1)
             ]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, kind)], names=["doc_id", "notices"])

@@ -8,6 +8,7 @@ import numpy as np
 from conftest import data_dir
 from odd_rows import no_docs, odd_docs  # fixtures
 
+from calorix.llm.license_texts import NOTICES
 from calorix.llm.licenses import align, scan_licenses
 from calorix.llm.neighbours import nearest_neighbours
 from calorix.llm.quality_classifier import classify, train_classifier
@@ -80,6 +81,18 @@ def test_alignment_and_licences(odd_docs, spark):
     assert scan_licenses(odd_docs).count() == odd_docs.count()
 
 
+def test_notices_with_any_word_changed_are_found(spark):
+    wording = {n: t for n, t in NOTICES if n in ("MIT", "Apache-2.0", "BSD-3-Clause")}
+    texts, names = ["This work is licensed under the GNU General Public License, version 3.0"], ["GPL-3.0"]
+    for name, text in wording.items():
+        words = text.split()
+        for i in range(len(words)):
+            texts.append("Before it. " + " ".join([*words[:i], "changed", *words[i + 1 :]]) + " After it.")
+            names.append(name)
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [n.license for n in r.notices] for r in found} == {i: [name] for i, name in enumerate(names)}
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
     changes = [
