@@ -82,7 +82,7 @@ def test_alignment_and_licences(odd_docs, spark):
 
 
 def test_notices_with_any_word_changed_are_found(spark):
-    wording = {n: t for n, t in NOTICES if n in ("MIT", "Apache-2.0", "BSD-3-Clause")}
+    wording = {n: t for n, t in NOTICES if n in ("MIT", "Apache-2.0", "BSD-3-Clause") and len(t) > 150}
     texts, names = ["This work is licensed under the GNU General Public License, version 3.0"], ["GPL-3.0"]
     for name, text in wording.items():
         words = text.split()
@@ -93,6 +93,27 @@ def test_notices_with_any_word_changed_are_found(spark):
     assert {r.doc_id: [n.license for n in r.notices] for r in found} == {i: [name] for i, name in enumerate(names)}
 
 
+def test_each_licence_is_told_from_its_relatives(spark):
+    gnu = (
+        "This {0} is free software; you can redistribute it and/or modify it under the terms of the GNU {1} Public License as "
+        "published by the Free Software Foundation; either version {2} of the License, or (at your option) any later version."
+    )
+    texts = [
+        ("LGPL-2.1-or-later", gnu.format("library", "Lesser General", "2.1")), ("LGPL-3.0-or-later", gnu.format("library", "Lesser General", "3")),
+        ("LGPL-2.0-or-later", gnu.format("library", "Library General", "2")), ("AGPL-3.0-or-later", gnu.format("program", "Affero General", "3")),
+        ("GPL-2.0-or-later", gnu.format("file", "General", "2")), ("GPL-3.0-or-later", gnu.format("file", "General", "3")),
+        ("GPL-2.0", "Licensed under the GNU General Public License, version 2."), ("GPL-3.0", "Licensed under the GNU GPL v3."),
+        ("GPL-2.0-or-later", "Licensed under the GNU General Public License, version 2 or later."),
+        ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
+        ("CC-BY-SA-3.0", "Licensed under the Creative Commons Attribution-Share Alike 3.0 Unported license."),
+        ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"), ("CC-BY-3.0", "Licensed under CC BY 3.0"),
+        *((name, text) for name, text in NOTICES),
+    ]
+    rows = [(i, f"Some words. {text} More words.") for i, (_, text) in enumerate(texts)]
+    found = {r.doc_id: [n.license for n in r.notices] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: [name] for i, (name, _) in enumerate(texts)} == found
+
+
 def test_pages_are_judged_by_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2024, 1, n, tzinfo=dt.timezone.utc)
     changes = [
