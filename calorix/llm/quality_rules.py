@@ -17,11 +17,32 @@ SPACES = r"[\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 8
 
+#: Marks before and after the words of a Markdown heading.
+HEADING, HEADING_MARKS = r"^\s*+#{1,6}\s", r"^\s*+#+|\s#+\s*+$"
+#: Text between paired stars, as group 2.
+EMPHASIS = r"(\*{1,3})(?=[^\s*])([^*]*[^\s*])\1"
+#: A table row between outer bars.
+TABLE_ROW = r"^\s*+\|.*\|\s*+$"
+#: The line below a table's head. Where a text has one, its rows may go without outer bars.
+TABLE_RULE = r"(?m)^[ \t]*+\|?+[ \t]*+:?-++:?[ \t]*+(\|[ \t]*+:?-++:?[ \t]*+)++\|?[ \t]*+$"
+
 #: Openings of lines that pages carry around their text.
 BOILERPLATE = (
-    r"(?i)^\W*(home|menu|skip to|log ?in|sign (in|up|out)|subscribe|share (this|on)|read more|click here|"
-    r"(we|this site) uses? cookies|accept (all )?cookies|privacy policy|terms of (use|service)|"
-    r"all rights reserved|please enable javascript|(next|previous) page|back to top)\b"
+    r"(?i)^\W*(skip to (the )?(main|content|navigation|search|footer)|"
+    r"(log ?in|sign (in|up)) (to (comment|reply|continue|read|view|our|your account)|for (our|free)|or|now|here)|"
+    r"subscribe (to (our|the|this)|now|today|here|for)|share (this (article|page|post|story|on|via)|on)|"
+    r"read more (about|on|in)|click here|(we|this site) uses? cookies|accept (all )?cookies|all rights reserved|"
+    r"please enable javascript)\b"
+)
+MENU_WORD = (
+    r"(home|menu|log ?in|sign (in|up|out)|subscribe|share( this)?|read more|privacy policy|terms of (use|service)|"
+    r"(next|previous) page|back to top|skip to \w+)\b"
+)
+#: Lines of menu items only: a usual first item, then short items set apart by signs, or more usual ones.
+MENU = (
+    rf"(?i)^[^\w|]*{MENU_WORD}"
+    r"((\s*\|+\s*|\s+[/>\u00B7\u2022\u00BB-]\s+)[\w'&-]++(\s[\w'&-]++){0,2}|"
+    rf"\W+({MENU_WORD}|(about( us)?|contact( us)?|news|blog|help|faq|search|shop|products|services|register)\b))*+\W*$"
 )
 
 
@@ -57,13 +78,19 @@ def repeated_words(words: Column, window: int = WINDOW_WORDS) -> Column:
     return F.coalesce(several, F.lit(0)).cast("long")
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line with at least one word reads like text."""
+def line_passes(line: Column, has_table: Column) -> Column:
+    """Whether a line with at least one word reads like text. Markdown's own marks are no symbols."""
     words = F.regexp_count(line, F.lit(" ")) + 1
-    symbols, shouts = F.regexp_count(line, F.lit(SYMBOL)), F.regexp_count(line, F.lit("!"))
+    unmarked = F.when(line.rlike(HEADING), F.regexp_replace(line, HEADING_MARKS, "")).otherwise(line)
+    for _ in range(2):  # Emphasis may hold emphasis.
+        unmarked = F.regexp_replace(unmarked, EMPHASIS, "$2")
+    bars = F.when(has_table | line.rlike(TABLE_ROW), F.regexp_count(line, F.lit(r"\|"))).otherwise(0)
+    found = F.regexp_count(line, F.lit(SYMBOL))
+    symbols = F.when(found < 3, found).otherwise(F.regexp_count(unmarked, F.lit(SYMBOL)) - bars)
+    shouts = F.regexp_count(line, F.lit("!"))
     strewn = (symbols >= 3) & (3 * symbols >= words)
     shouted = (shouts >= 3) & (2 * shouts >= words)
-    stock = (F.char_length(line) < 120) & line.rlike(BOILERPLATE)
+    stock = (F.char_length(line) < 120) & (line.rlike(BOILERPLATE) | line.rlike(MENU))
     return ~(strewn | shouted | stock)
 
 
@@ -79,6 +106,7 @@ def judge_documents(docs: DataFrame, least_left: float = 0.5) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, SPACES), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
+    has_table = text.rlike(TABLE_RULE)
     measured = docs.withColumns({
         "word_chars": (F.char_length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
@@ -86,7 +114,7 @@ def judge_documents(docs: DataFrame, least_left: float = 0.5) -> DataFrame:
         "_lines": bound(lines, lambda found: F.struct(
             (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("repeated"),
             F.array_join(found, "").alias("all"),
-            F.array_join(F.filter(found, line_passes), "\n").alias("passed"),
+            F.array_join(F.filter(found, lambda line: line_passes(line, has_table)), "\n").alias("passed"),
         )),
     })
     n_words, repeated = F.col("_words.n"), F.col("_words.repeated")

@@ -44,6 +44,27 @@ def test_bad_lines_go_and_a_document_of_them_is_rejected(spark):
     assert rows[1].clean_text == good and rows[1].kept and not rows[2].kept
 
 
+def test_markdown_and_sentences_stay_while_menus_go(spark):
+    # Invented page text.
+    good = [
+        "### Usage", "### Usage ###", "**Note:** keep it dry.", "**Some *very* bold words**", "| Home | 5 | 7 |", "|---|:-:|---|",
+        "Home is where the heart is.", "Menu prices rose by a tenth last year.", "Log in to the server and start the job.",
+        "Privacy policy changes take effect in May.", "Subscribe rates fell.",
+    ]
+    table = ["Name | Size | Colour | Price", "--- | --- | --- | ---", "Shed | large | red | 900"]
+    bad = [
+        "Home", "Menu", "Home | News | Sport | Money", "Home News Contact us", "Home > Garden > Hose pipes", "Log in | Sign up",
+        "Privacy policy - Terms of use", "Log in to comment", "Subscribe to our newsletter", "$$$ ### money &&& now",
+        "News | Sport | Money | Help", "*** buy *** now ***", "Back to top", "Read more",
+    ]
+    texts = ["\n".join(good + bad), "\n".join(table), "\n".join(["## Part", "**One:** two three."] * 2 + [f"**Item {i}:** it is {i}." for i in range(9)])]
+    rows = judge_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    # The first text has a table rule, so its plain bars count as a table's.
+    assert rows[0].clean_text.split("\n") == good + ["News | Sport | Money | Help"]
+    assert rows[1].clean_text == texts[1]
+    assert rows[2].clean_text == texts[2] and rows[2].kept
+
+
 def test_a_clean_document_outweighs_a_large_source_of_bad_ones(spark):
     # Invented texts: words for good documents, signs for bad ones.
     good = "the river runs past the old mill and on to the sea where boats wait for the morning tide " * 5
