@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calorix.session import fresh_folder
@@ -14,9 +14,20 @@ def stored(df: DataFrame, purpose: str, codec: str = "zstd") -> DataFrame:
     Cuts the lineage: later steps reread the files when an executor is lost, and values that depend
     on the physical layout (row numbers, partition numbers) stay fixed.
     """
+    return stored_at(df, purpose, codec)[0]
+
+
+def stored_at(df: DataFrame, purpose: str, codec: str = "zstd") -> tuple[DataFrame, str]:
+    """Like :func:`stored`, with the new folder's name, so that the caller can :func:`discard` it later."""
     path = fresh_folder(df.sparkSession, purpose)
     df.write.option("compression", codec).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`stored_at` made in this run, once nothing reads it any more."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_part_base(df: DataFrame, part: str, amount: str, base: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Packing, token files and SentencePiece encoding against the tokenizer libraries."""
 
+import os
 import random
 import zlib
 from collections import defaultdict
@@ -14,6 +15,7 @@ from calorix.llm.idcoder import decode_ids, encode_ids
 from calorix.llm.packing import hilbert_position, pack_documents, sequence_tokens
 from calorix.llm.pieces import PrefixTable, encode_and_decode, piece_model_path
 from calorix.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
+from calorix.llm.token_counts import TokenCounter, count_tokens
 from calorix.llm.tokens import ChunkIds, word_tokenizer_path
 
 
@@ -109,3 +111,27 @@ def test_encoding_and_decoding_odd_rows(odd_docs, no_docs):
     texts = [(str(r.doc_id), library.encode(r.text or "") + [2]) for r in odd_docs.collect()]
     assert got == sorted((i, ids, library.decode(ids)) for i, ids in texts)
     assert encode_and_decode(no_docs, piece_model_path()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_token_counts_equal_the_library(spark, odd_docs, no_docs, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".json"):
+        library = Tokenizer.from_file(path)
+        count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    else:
+        library = SentencePieceProcessor(model_file=path)
+        count = lambda text: len(library.encode(text))
+    got = sorted((str(r.doc_id), r.n_bytes, r.n_tokens) for r in count_tokens(odd_docs, path, batch_bytes=500).collect())
+    texts = [(str(r.doc_id), r.text or "") for r in odd_docs.collect()]
+    assert got == sorted((i, len(t.encode()), count(t)) for i, t in texts)
+    assert count_tokens(no_docs, path).count() == 0
+    with open(path, "rb") as f:
+        counter = TokenCounter(f.read())
+    assert counter.splits and len(counter.pieces("some words and more of them", 5)) == 3
+    pick = random.Random(1)
+    parts = ["the", "THE", " ", " ", " ", "  ", "\n", "é", "́", "日本", "7", "42", "'s", ".", "<|endoftext|>", " ", "Σ"]
+    for _ in range(500):
+        text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 60)))
+        pieces = counter.pieces(text, 5)
+        assert sum(counter.lengths(pieces)) == count(text), text
