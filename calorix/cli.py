@@ -22,11 +22,11 @@ import inspect
 import sys
 
 from calorix import streaming
-from calorix.plans import daily, detection, history, ingest, reports
+from calorix.plans import daily, detection, faults, history, ingest, reports
 from calorix.session import build_session
 from calorix.streaming import live
 
-MODULES = (ingest, detection, reports, history, daily, streaming)
+MODULES = (ingest, detection, reports, history, daily, faults, streaming)
 
 
 def jobs() -> dict:

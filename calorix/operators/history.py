@@ -121,3 +121,16 @@ def sensor_day_quality(means: DataFrame) -> DataFrame:
         F.col("split_seconds").cast("long").alias("split_seconds"),
         F.coalesce(span - F.col("_covered"), F.lit(0)).cast("long").alias("missing_seconds"),
     )
+
+
+def repaired_means(means: DataFrame, topic_means: DataFrame) -> DataFrame:
+    """The per-second table with every second that the topic covers taken from it.
+
+    ``topic_means`` has one row per sensor and second. Distinct stored rows of all other seconds stay as
+    they are. Repairing the result again from the same topic changes nothing.
+    """
+    second = F.date_trunc("second", "start_ts")
+    fresh = topic_means.select("id", "start_ts", "downsample_avg")
+    covered = fresh.select("id", F.col("start_ts").alias("_second"))
+    kept = means.select("id", "start_ts", "downsample_avg", second.alias("_second")).dropDuplicates()
+    return fresh.unionByName(kept.join(covered, ["id", "_second"], "left_anti").drop("_second"))

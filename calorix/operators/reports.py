@@ -177,3 +177,21 @@ def site_coverage(readings: DataFrame, sites: DataFrame) -> DataFrame:
         "last_time",
         status.alias("status"),
     )
+
+
+def maintenance_report(results: DataFrame, days: DataFrame, sites: DataFrame) -> DataFrame:
+    """What is known about every sensor that has window results or daily counts, one row per distinct position.
+
+    ``days`` has one row per sensor and UTC day (id, day, num_anomaly). Counts are 0 where a sensor is
+    missing from the table behind them; ``worst_day`` is null for a sensor without daily outliers.
+    """
+    worst = F.min_by("day", F.struct(-F.col("num_anomaly"), F.col("day")))
+    daily = days.groupBy("id").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("num_anomaly").cast("long").alias("daily_anom"), worst.alias("worst_day")
+    )
+    counts = ["tot_anom", "windows", "flagged", "days", "daily_anom"]
+    known = sensor_totals(results).join(daily, "id", "full").select(
+        "id", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts],
+        F.when(F.col("daily_anom") > 0, F.col("worst_day")).alias("worst_day"),
+    )
+    return enrich_locations(known, sites)

@@ -3,6 +3,7 @@
 from calorix.streaming.live import (
     dual_stream_ingest_job,
     idempotent_results_append_job,
+    live_alarms_job,
     live_band_detection_job,
     live_downsampling_job,
     stream_latest_status_job,
@@ -13,6 +14,7 @@ from calorix.streaming.live import (
 __all__ = [
     "dual_stream_ingest_job",
     "idempotent_results_append_job",
+    "live_alarms_job",
     "live_band_detection_job",
     "live_downsampling_job",
     "stream_latest_status_job",

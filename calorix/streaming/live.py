@@ -24,10 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from calorix import schemas
 from calorix.operators.band import band_anomalies
 from calorix.operators.downsample import downsample
+from calorix.operators.episodes import alarm_changes, raised_alarms
 from calorix.operators.history import utc_day
 from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
 from calorix.sources import messages as M
+from calorix.sources.versions import latest_version, remove_folder
 
 LATENESS = "10 seconds"
 DETECTION_WINDOW = "5 seconds"
@@ -132,27 +134,6 @@ def appender(folder: str, by_day: str | None = None) -> Callable[[DataFrame, int
     return lambda batch, batch_id: idempotent_append(batch, batch_id, folder, by_day)
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    """Batch ids of the complete versions stored under ``folder`` (sub-folders ``v=<id>``)."""
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    out = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        finished = status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if finished and name.startswith("v="):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
 def versioned_state(folder: str, update: Callable[[DataFrame | None, DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` writer that keeps a small derived table as one version per batch.
 
@@ -169,23 +150,17 @@ def versioned_state(folder: str, update: Callable[[DataFrame | None, DataFrame],
             if batch.isEmpty():
                 return
             spark = batch.sparkSession
-            earlier = [v for v in _versions(spark, folder) if v < batch_id]
-            previous = spark.read.parquet(f"{folder}/v={earlier[-1]}") if earlier else None
+            previous = latest_version(spark, folder, before=batch_id)
             update(previous, batch).write.mode("overwrite").parquet(f"{folder}/v={batch_id}")
             made.append(batch_id)
             while len(made) > KEPT_VERSIONS:
-                _remove(spark, f"{folder}/v={made.pop(0)}")
+                remove_folder(spark, f"{folder}/v={made.pop(0)}")
         finally:
             batch.unpersist()
 
     return write
 
 
-def latest_version(spark: SparkSession, folder: str) -> DataFrame | None:
-    versions = _versions(spark, folder)
-    return spark.read.parquet(f"{folder}/v={versions[-1]}") if versions else None
-
-
 # -- stream definitions -----------------------------------------------------------------------------
 
 
@@ -225,6 +200,32 @@ def start_detection(records: DataFrame, writer: Callable[[DataFrame, int], None]
     return start(closed_readings(records, DETECTION_WINDOW), detect, checkpoint, name, trigger)
 
 
+def alarm_writer(alarms: str, states: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` writer of window results that appends alarm changes to ``alarms``.
+
+    The sensors whose alarm is up are kept in ``states``, one version per micro-batch. Every batch starts
+    from the version before it, so a batch that is run again after a failure gives the same changes.
+    """
+    remember = versioned_state(states, raised_alarms)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            raised = latest_version(batch.sparkSession, states, before=batch_id)
+            idempotent_append(alarm_changes(batch, raised), batch_id, alarms, by_day="start_ts")
+            remember(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def run_alarms(records: DataFrame, alarms: str, states: str, checkpoints: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start live alarms: a row in ``alarms`` whenever a sensor's windows turn anomalous or normal again."""
+    trig = trigger or {"processingTime": DETECTION_TRIGGER}
+    return start_detection(records, alarm_writer(alarms, states), f"{checkpoints}/alarms", "alarms", trig)
+
+
 def rejection_stream(records: DataFrame) -> DataFrame:
     """Undecodable records of a record stream, with their reason and payload text.
 
@@ -291,6 +292,7 @@ def _read(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
 
 RESULT_COLUMNS = ["id", "start_ts", "end_ts", "std_temp", "num_anomaly", "anomaly", "rol_avg_read"]
 MEAN_COLUMNS = ["id", "start_ts", "end_ts", "downsample_avg"]
+ALARM_COLUMNS = ["id", "start_ts", "state", "num_anomaly"]
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "broker_ts", "reason", "raw"]
 
 
@@ -383,6 +385,15 @@ def stream_latest_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(*cols) if out is not None else _empty(spark, "id bigint, start_ts timestamp, std_temp double, rol_avg_read double, num_anomaly int, anomaly boolean")
 
 
+def live_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the captured topic through live alarms and return every change of a sensor's alarm."""
+    work = fresh_folder(spark, "live-alarms")
+    run_alarms(file_topic_stream(spark, tables_dir), f"{work}/alarms", f"{work}/states", f"{work}/checkpoints",
+               {"availableNow": True}).awaitTermination()
+    out = _read(spark, f"{work}/alarms", ALARM_COLUMNS)
+    return out if out is not None else _empty(spark, "id bigint, start_ts timestamp, state string, num_anomaly int")
+
+
 def idempotent_results_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the stored window results to a results table batch by batch; replays never duplicate."""
     work = fresh_folder(spark, "results-append")

@@ -1,5 +1,8 @@
 """Display text and rounding: Python-style float text, half-to-even display rounding, exact means."""
 
+import math
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,3 +29,18 @@ def test_exact_mean_rounding(spark):
     df = spark.createDataFrame(rows, "k int, v double")
     got = {r.k: r.m for r in df.groupBy("k").agg(exact_mean(F.col("v")).alias("m")).collect()}
     assert got == {1: 32.01, 2: -0.01, 3: 0.13, 4: 1.0, 5: 0.15}
+
+
+def test_exact_mean_of_any_mix_of_sizes_equals_fractions(spark):
+    groups = [
+        [32.004999999999995], [33.3 - 1.295], [-32.005], [0.005, 1e-12], [0.01, -1e-20], [0.01, -1e-11], [1e12, -1e12, 0.5],
+        [1e300, -1e300, 5.0], [9999999999.995, 0.005, -3.0], [2.0**53, 0.25], [1e20, 0.01], [-0.004], [1e9, 1.115, 1.115],
+        [1.0, -1.01], [-1.0, 1.01], [0.1] * 30, [1e27, -1e27, 0.015, 0.015, 0.015],
+    ]
+    df = spark.createDataFrame([(k, v) for k, g in enumerate(groups) for v in g], "k long, v double").repartition(7)
+    got = {r.k: r.m for r in df.groupBy("k").agg(exact_mean(F.col("v")).alias("m")).collect()}
+    for k, group in enumerate(groups):
+        mean = sum(Fraction(repr(v)) for v in group) / len(group)
+        cents = math.floor(abs(mean) * 100 + Fraction(1, 2))
+        assert got[k] == float(Fraction(cents if mean >= 0 else -cents, 100)), group
+        assert math.copysign(1, got[k]) == 1 or got[k] < 0
