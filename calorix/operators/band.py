@@ -43,7 +43,7 @@ def band_context(
     detect_hot: bool = True,
     sample: DataFrame | None = None,
 ) -> DataFrame:
-    """Per reading: ``pos``, ``rolling_avg``, ``baseline``, ``std_temp``, ``lower``, ``upper``, ``violation``.
+    """Per reading: ``pos``, ``rolling_avg``, ``baseline``, ``std_temp``, ``varied``, ``lower``, ``upper``, ``violation``.
 
     ``readings`` holds valid readings with their record identity
     (topic, msg_partition, msg_offset, id, time, val); copies of a record are
@@ -73,7 +73,8 @@ def band_context(
     sd = half_up(F.col("sd"), 3)
     lower = baseline - F.lit(k) * sd
     upper = baseline + F.lit(k) * sd
-    testable = sd.isNotNull() & (F.col("vmin") != F.col("vmax"))
+    varied = F.col("vmin") != F.col("vmax")
+    testable = sd.isNotNull() & varied
     if not wrap:
         testable = testable & (F.col("pos") > 0)
     violation = F.coalesce(testable & ((v > upper) | (v < lower)), F.lit(False))
@@ -91,6 +92,7 @@ def band_context(
         baseline.alias("baseline"),
         last_mean.alias("last_rolling_avg"),
         sd.alias("std_temp"),
+        varied.alias("varied"),
         lower.alias("lower"),
         upper.alias("upper"),
         violation.alias("violation"),

@@ -134,3 +134,24 @@ def repaired_means(means: DataFrame, topic_means: DataFrame) -> DataFrame:
     covered = fresh.select("id", F.col("start_ts").alias("_second"))
     kept = means.select("id", "start_ts", "downsample_avg", second.alias("_second")).dropDuplicates()
     return fresh.unionByName(kept.join(covered, ["id", "_second"], "left_anti").drop("_second"))
+
+
+def history_levels(means: DataFrame) -> DataFrame:
+    """Each sensor's usual level: mean (``normal``) and sample standard deviation (``spread``) of its stored means.
+
+    Identical rows count once; null and non-finite means and sensors with fewer than two rows are left out.
+    """
+    finite = means.where(F.abs("downsample_avg") < float("inf")).select("id", "start_ts", "downsample_avg").dropDuplicates()
+    levels = finite.groupBy("id").agg(
+        F.avg("downsample_avg").alias("normal"), F.stddev_samp("downsample_avg").alias("_sd"), F.count(F.lit(1)).alias("_n"),
+        (F.min("downsample_avg") != F.max("downsample_avg")).alias("_varied"),
+    )
+    return levels.where(F.col("_n") >= 2).select("id", "normal", F.when(F.col("_varied"), F.col("_sd")).otherwise(0.0).alias("spread"))
+
+
+def off_level(buckets: DataFrame, levels: DataFrame, width: float = 3.0) -> DataFrame:
+    """Buckets whose mean lies more than ``width`` spreads from their sensor's usual level (:func:`history_levels`)."""
+    apart = F.abs(F.col("downsample_avg") - F.col("normal"))
+    return buckets.join(levels, "id").where(apart > width * F.col("spread") + 1e-9).select(
+        "id", "start_ts", "downsample_avg", "normal", "spread"
+    )

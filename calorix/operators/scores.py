@@ -52,23 +52,28 @@ def robust_zscore(means: DataFrame, mad_scale: float = 1.0) -> DataFrame:
     return spread.select("id", "day", "pos", "start_ts", "x", z.alias("z"))
 
 
-def approx_robust_zscore(means: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Hybrid scores with approximate medians from mergeable quantile sketches.
+#: Items a level of a quantile sketch holds: ranks are right to about 0.2% of a series, and exact below that many points.
+SKETCH_SIZE = 2000
+#: Evenly spread ranks at which a sketch is read to stand for its series.
+SKETCH_RANKS = [(i + 0.5) / 1000 for i in range(1000)]
 
-    Medians come from ``percentile_approx`` aggregates (relative rank error
-    ``1/accuracy``), which combine partial sketches, so arbitrarily long series
-    are never gathered in one task; the per-series statistics are then joined
-    back to the points.
+
+def approx_robust_zscore(means: DataFrame, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Hybrid scores with approximate medians, both from one mergeable quantile sketch per series.
+
+    The series' values at evenly spread ranks stand for all of them: their median is that of the series,
+    and the median of their distances from it is its MAD. Sketches are merged from partial ones, and the
+    points are neither sorted nor shuffled again for either statistic.
     """
-    pts = series_points(means)
-    med = pts.groupBy(*SERIES_KEY).agg(F.percentile_approx("x", 0.5, accuracy).alias("_med"))
-    with_med = pts.join(med, SERIES_KEY)
-    mad = with_med.groupBy(*SERIES_KEY).agg(
-        F.percentile_approx(F.abs(F.col("x") - F.col("_med")), 0.5, accuracy).alias("_mad")
-    )
-    scored = with_med.join(mad, SERIES_KEY)
+    ranks = F.array(*map(F.lit, SKETCH_RANKS))
+    sketches = day_series_points(means).groupBy(*SERIES_KEY).agg(F.kll_sketch_agg_double("x", F.lit(sketch_size)).alias("_s"))
+    spread = sketches.select(*SERIES_KEY, F.kll_sketch_get_quantile_double("_s", ranks).alias("_q"))
+    middle = (len(SKETCH_RANKS) - 1) // 2
+    centred = spread.withColumn("_med", F.get("_q", middle))
+    apart = F.array_sort(F.transform("_q", lambda x: F.abs(x - F.col("_med"))))
+    stats = centred.select(*SERIES_KEY, "_med", F.get(apart, middle).alias("_mad"))
     z = (F.col("x") - F.col("_med")) / F.when(F.col("_mad") != 0, F.col("_mad"))
-    return scored.select("id", "day", "pos", "start_ts", "x", z.alias("z"))
+    return series_points(means).join(stats, SERIES_KEY).select("id", "day", "pos", "start_ts", "x", z.alias("z"))
 
 
 def max_deviate(means: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from calorix.operators import band
 from calorix.operators import series as S
 from calorix.operators.downsample import downsample
+from calorix.operators.tuning import width_trade_off
 from calorix.sources import tables
 from calorix.sources.messages import SERIES_FIELDS, valid_readings
 
@@ -30,20 +31,22 @@ def _sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SA
     return valid_readings(records, fields=("topic", "msg_partition", "msg_offset", "id", "time"))
 
 
-def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
-    """Band context of every valid reading of the captured topic.
+def series_options(spark: SparkSession, tables_dir: str, budget: int = S.DEFAULT_MAX_ROWS) -> dict:
+    """How :func:`band.band_context` should look for oversized series of the captured topic.
 
     A series cannot hold more rows than the whole table, so when the table's row
     count (read from the Parquet footers) is within the per-task budget the
     sampling pass that looks for oversized series is skipped.
     """
-    budget = options.pop("max_rows", S.DEFAULT_MAX_ROWS)
     if tables.topic_records(spark, tables_dir).count() <= budget:
-        return band.band_context(readings(spark, tables_dir), max_rows=budget, detect_hot=False, **options)
-    return band.band_context(
-        readings(spark, tables_dir), sample=_sampled_readings(spark, tables_dir), sample_fraction=SAMPLE_FRACTION,
-        max_rows=budget, **options,
-    )
+        return {"max_rows": budget, "detect_hot": False}
+    return {"max_rows": budget, "sample": _sampled_readings(spark, tables_dir), "sample_fraction": SAMPLE_FRACTION}
+
+
+def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Band context of every valid reading of the captured topic."""
+    sizing = series_options(spark, tables_dir, options.pop("max_rows", S.DEFAULT_MAX_ROWS))
+    return band.band_context(readings(spark, tables_dir), **sizing, **options)
 
 
 def window_results(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
@@ -112,3 +115,8 @@ def downsample_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact one-minute means per sensor, with the number of readings behind each."""
     out = downsample(readings(spark, tables_dir), "60 seconds", with_count=True)
     return out.select("id", "start_ts", "end_ts", "n", "downsample_avg")
+
+
+def detector_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alarms against found spikes for a range of band widths, over the whole captured topic."""
+    return width_trade_off(readings(spark, tables_dir), **series_options(spark, tables_dir))

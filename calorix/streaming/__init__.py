@@ -6,6 +6,7 @@ from calorix.streaming.live import (
     live_alarms_job,
     live_band_detection_job,
     live_downsampling_job,
+    live_history_check_job,
     stream_latest_status_job,
     stream_rejections_job,
     stream_sensor_totals_job,
@@ -17,6 +18,7 @@ __all__ = [
     "live_alarms_job",
     "live_band_detection_job",
     "live_downsampling_job",
+    "live_history_check_job",
     "stream_latest_status_job",
     "stream_rejections_job",
     "stream_sensor_totals_job",

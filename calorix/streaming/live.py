@@ -25,10 +25,11 @@ from calorix import schemas
 from calorix.operators.band import band_anomalies
 from calorix.operators.downsample import downsample
 from calorix.operators.episodes import alarm_changes, raised_alarms
-from calorix.operators.history import utc_day
+from calorix.operators.history import history_levels, off_level, utc_day
 from calorix.operators.reports import LATEST_ROWS, latest_order
 from calorix.session import fresh_folder
 from calorix.sources import messages as M
+from calorix.sources import tables
 from calorix.sources.versions import latest_version, remove_folder
 
 LATENESS = "10 seconds"
@@ -226,6 +227,19 @@ def run_alarms(records: DataFrame, alarms: str, states: str, checkpoints: str, t
     return start_detection(records, alarm_writer(alarms, states), f"{checkpoints}/alarms", "alarms", trig)
 
 
+def run_history_check(records: DataFrame, levels: DataFrame, alarms: str, checkpoints: str,
+                      trigger: dict | None = None) -> StreamingQuery:
+    """Start the live history check: per-second means far from their sensor's usual level go to ``alarms``.
+
+    ``levels`` has one row per sensor and is joined with every micro-batch, so it should be a stored table.
+    """
+    trig = trigger or {"processingTime": DOWNSAMPLE_TRIGGER}
+    check = results_writer(
+        lambda readings: off_level(downsample(readings, DOWNSAMPLE_BUCKET), levels), appender(alarms, by_day="start_ts")
+    )
+    return start(closed_readings(records, DOWNSAMPLE_BUCKET), check, f"{checkpoints}/history-check", "history_check", trig)
+
+
 def rejection_stream(records: DataFrame) -> DataFrame:
     """Undecodable records of a record stream, with their reason and payload text.
 
@@ -293,6 +307,7 @@ def _read(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
 RESULT_COLUMNS = ["id", "start_ts", "end_ts", "std_temp", "num_anomaly", "anomaly", "rol_avg_read"]
 MEAN_COLUMNS = ["id", "start_ts", "end_ts", "downsample_avg"]
 ALARM_COLUMNS = ["id", "start_ts", "state", "num_anomaly"]
+OFF_COLUMNS = ["id", "start_ts", "downsample_avg", "normal", "spread"]
 REJECT_COLUMNS = ["msg_partition", "msg_offset", "broker_ts", "reason", "raw"]
 
 
@@ -394,6 +409,18 @@ def live_alarms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out if out is not None else _empty(spark, "id bigint, start_ts timestamp, state string, num_anomaly int")
 
 
+def live_history_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the captured topic against each sensor's stored history and return the per-second means that are off."""
+    work = fresh_folder(spark, "history-check")
+    history_levels(tables.second_means(spark, tables_dir)).write.parquet(f"{work}/levels")
+    run_history_check(file_topic_stream(spark, tables_dir), spark.read.parquet(f"{work}/levels"), f"{work}/alarms",
+                      f"{work}/checkpoints", {"availableNow": True}).awaitTermination()
+    out = _read(spark, f"{work}/alarms", OFF_COLUMNS)
+    return out if out is not None else _empty(
+        spark, "id bigint, start_ts timestamp, downsample_avg double, normal double, spread double"
+    )
+
+
 def idempotent_results_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the stored window results to a results table batch by batch; replays never duplicate."""
     work = fresh_folder(spark, "results-append")
