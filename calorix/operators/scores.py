@@ -27,7 +27,10 @@ MODES = {"classical": False, "hybrid": True}
 
 def series_points(means: DataFrame) -> DataFrame:
     """Points of every sensor-day series with ``pos``: id, day, pos, start_ts, x."""
-    points = day_series_points(means)
+    return numbered(day_series_points(means))
+
+
+def numbered(points: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES_KEY).orderBy("start_ts", "x")
     return points.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
 
@@ -66,14 +69,18 @@ def approx_robust_zscore(means: DataFrame, sketch_size: int = SKETCH_SIZE) -> Da
     points are neither sorted nor shuffled again for either statistic.
     """
     ranks = F.array(*map(F.lit, SKETCH_RANKS))
-    sketches = day_series_points(means).groupBy(*SERIES_KEY).agg(F.kll_sketch_agg_double("x", F.lit(sketch_size)).alias("_s"))
-    spread = sketches.select(*SERIES_KEY, F.kll_sketch_get_quantile_double("_s", ranks).alias("_q"))
+    points = day_series_points(means).repartition(*SERIES_KEY)
+    # Naming every column keeps this shuffle the same as the one behind the scores, so it runs once.
+    sketches = points.groupBy(*SERIES_KEY).agg(
+        F.kll_sketch_agg_double("x", F.lit(sketch_size)).alias("_s"), F.min("start_ts").alias("_first")
+    )
+    spread = sketches.where(F.col("_first").isNotNull()).select(*SERIES_KEY, F.kll_sketch_get_quantile_double("_s", ranks).alias("_q"))
     middle = (len(SKETCH_RANKS) - 1) // 2
     centred = spread.withColumn("_med", F.get("_q", middle))
     apart = F.array_sort(F.transform("_q", lambda x: F.abs(x - F.col("_med"))))
     stats = centred.select(*SERIES_KEY, "_med", F.get(apart, middle).alias("_mad"))
     z = (F.col("x") - F.col("_med")) / F.when(F.col("_mad") != 0, F.col("_mad"))
-    return series_points(means).join(stats, SERIES_KEY).select("id", "day", "pos", "start_ts", "x", z.alias("z"))
+    return numbered(points).join(stats, SERIES_KEY).select("id", "day", "pos", "start_ts", "x", z.alias("z"))
 
 
 def max_deviate(means: DataFrame) -> DataFrame:

@@ -79,25 +79,20 @@ def replace_batch(df: DataFrame, batch_id: int, url: str, table: str, options: d
 
     Rows carry the ``batch_id``; rows that an earlier attempt of this batch wrote
     are deleted first, then the batch is appended in one JDBC write. Used from
-    ``foreachBatch``, whose batch ids are stable across restarts.
+    ``foreachBatch``, whose batch ids are stable across restarts: a run that stops
+    between the two steps repeats both. ``table`` may name its schema.
     """
     props = dict(options or {})
-    jvm = df.sparkSession._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
+    tagged = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+    # Writing no rows creates a missing table, so the delete below never has to look for it.
+    tagged.limit(0).write.jdbc(url, table, mode="append", properties=props)
+    connection = df.sparkSession._jvm.java.sql.DriverManager.getConnection(url, props.get("user"), props.get("password"))
     try:
-        tables = conn.getMetaData().getTables(None, None, table.upper(), None)
-        exists = tables.next()
-        tables.close()
-        if not exists:
-            tables = conn.getMetaData().getTables(None, None, table, None)
-            exists = tables.next()
-            tables.close()
-        if exists:
-            stmt = conn.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
-            stmt.setLong(1, int(batch_id))
-            stmt.executeUpdate()
-            stmt.close()
+        statement = connection.prepareStatement(f"DELETE FROM {table} WHERE batch_id = ?")
+        statement.setLong(1, int(batch_id))
+        statement.executeUpdate()
+        if not connection.getAutoCommit():
+            connection.commit()
     finally:
-        conn.close()
-    tagged = df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        connection.close()
     tagged.write.jdbc(url, table, mode="append", properties=props)

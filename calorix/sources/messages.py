@@ -123,17 +123,18 @@ def rejection_summary(records: DataFrame) -> DataFrame:
 def retried_payloads(records: DataFrame) -> DataFrame:
     """Payload byte strings stored in two or more distinct records (producer retries).
 
-    Grouping is byte-exact on ``value``; the grouped counts are partial aggregates,
-    so a payload repeated very often never lands whole in one task. Payloads are
-    decoded only after grouping, once per repeated payload.
+    Records are first counted by a digest of their payload, so that payloads sent once never cross the
+    network; the rest are grouped by their exact bytes, with partial aggregates, and decoded once each.
     """
-    distinct = (
-        records.where(F.col("value").isNotNull() & (F.length("value") > 0))
-        .select(*RECORD_ID, "value", "broker_ts")
-        .dropDuplicates(RECORD_ID)
-    )
+    filled = records.where(F.col("value").isNotNull() & (F.length("value") > 0))
+    digest = F.xxhash64("value").alias("digest")
+    distinct = filled.select(*RECORD_ID, digest).dropDuplicates(RECORD_ID)
+    shared = distinct.groupBy("digest").agg(F.count("*").alias("_n")).where(F.col("_n") >= 2).select("digest")
     repeated = (
-        distinct.groupBy("value")
+        filled.select(*RECORD_ID, "value", "broker_ts", digest)
+        .join(shared, "digest", "left_semi")
+        .dropDuplicates(RECORD_ID)
+        .groupBy("value")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.min("broker_ts").alias("first_offset_ts"),
