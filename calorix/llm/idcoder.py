@@ -12,7 +12,9 @@ from __future__ import annotations
 import numpy as np
 
 LANES = 4096
+#: Precision of order-0 shares: at least this, and one bit more than it takes to number a block's different ids.
 SHARE_BITS = 18
+MOST_SHARE_BITS = 23
 EVENT_BITS = 12
 DIGIT_BITS = 24
 CONTEXT_BITS = 18
@@ -22,8 +24,6 @@ NEXT_CONFIDENCE = np.array([1, 2, 3, 3], np.int32)
 REFRESH = 16
 
 EVENT_SHIFT = np.uint64(EVENT_BITS)
-SHARE_SHIFT = np.uint64(SHARE_BITS)
-WHOLE = np.uint64(1 << SHARE_BITS)
 LOW_MASK = np.uint64((1 << 2 * DIGIT_BITS) - 1)
 DIGIT = np.uint64(DIGIT_BITS)
 LEAST_RANGE = np.uint64(1 << DIGIT_BITS)
@@ -38,6 +38,7 @@ class Predictors:
 
     def __init__(self, symbols: int, lanes: int):
         self.symbols = symbols
+        self.share_bits = share_bits(symbols)
         self.counts = np.ones(symbols, np.int64)
         self.memory = [np.zeros(1 << CONTEXT_BITS, np.int32) for _ in range(2)]
         self.events = np.ones(((TOP_CONFIDENCE + 1) ** 2, 3), np.int64)
@@ -58,7 +59,7 @@ class Predictors:
         self.event_low, self.event_high = edges[:, :-1].ravel().astype(np.uint64), edges[:, 1:].ravel().astype(np.uint64)
         self.refreshed = self.step & (self.step - 1) == 0 or self.step % REFRESH == 0
         if self.refreshed:
-            edges = shares(self.counts[None, :], SHARE_BITS)[0].astype(np.uint64)
+            edges = shares(self.counts[None, :], self.share_bits)[0].astype(np.uint64)
             self.low, self.width = edges[:-1], np.diff(edges)
 
     def learn(self, ids: np.ndarray, event: np.ndarray) -> None:
@@ -80,6 +81,10 @@ def shares(counts: np.ndarray, bits: int) -> np.ndarray:
     return edges
 
 
+def share_bits(symbols: int) -> int:
+    return max(SHARE_BITS, (symbols - 1).bit_length() + 1)
+
+
 def encode_ids(ids: np.ndarray) -> bytes:
     """Code a block of unsigned ids; ``decode_ids`` restores them from the bytes and their number."""
     if not len(ids):
@@ -87,8 +92,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     present = np.zeros(int(ids.max()) + 1, bool)
     present[ids] = True
     alphabet = np.flatnonzero(present)
-    if len(alphabet) > 1 << SHARE_BITS - 1:
-        raise ValueError(f"a block can hold at most {1 << SHARE_BITS - 1} different ids")
+    if share_bits(len(alphabet)) > MOST_SHARE_BITS:
+        raise ValueError(f"a block can hold at most {1 << MOST_SHARE_BITS - 1} different ids")
     dense = (np.cumsum(present) - 1)[ids]
     lanes = lane_count(len(ids))
     steps = -(-len(ids) // lanes)
@@ -97,6 +102,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
     grid = np.ascontiguousarray(grid.reshape(lanes, steps).T)
 
     model = Predictors(len(alphabet), lanes)
+    share_shift = np.uint64(model.share_bits)
+    whole = np.uint64(1 << model.share_bits)
     low = np.zeros(lanes, np.uint64)
     span = np.full(lanes, LOW_MASK, np.uint64)
     digits = np.zeros((lanes, 2 * steps + 2), np.uint32)
@@ -127,8 +134,8 @@ def encode_ids(ids: np.ndarray) -> bytes:
         known = event < 2
         start, width = model.low.take(row), model.width.take(row)
         start[known] = 0
-        width[known] = WHOLE
-        narrow(start, width, SHARE_SHIFT)
+        width[known] = whole
+        narrow(start, width, share_shift)
         model.learn(row, event)
 
     # One more digit names a number inside the final interval; digits after it count as zero.
@@ -185,6 +192,8 @@ def decode_ids(coded: bytes, n_ids: int) -> np.ndarray:
             span[ready] <<= DIGIT
 
     model = Predictors(symbols, lanes)
+    share_shift = np.uint64(model.share_bits)
+    whole = np.uint64(1 << model.share_bits)
     grid = np.zeros((steps, lanes), np.int32)
     for row in grid:
         model.predict()
@@ -195,12 +204,12 @@ def decode_ids(coded: bytes, n_ids: int) -> np.ndarray:
         event += found >= model.event_high.take(model.mix + 1)
         start = model.event_low.take(model.mix + event)
         narrow(unit, start, model.event_high.take(model.mix + event) - start)
-        unit, found = slot(SHARE_SHIFT)
+        unit, found = slot(share_shift)
         ids = owner.take(found.astype(np.int64))
         known = event < 2
         start, width = model.low.take(ids), model.width.take(ids)
         start[known] = 0
-        width[known] = WHOLE
+        width[known] = whole
         narrow(unit, start, width)
         row[:] = np.where(known, np.where(event == 0, *model.guess), ids)
         model.learn(row, event)

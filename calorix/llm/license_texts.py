@@ -1,6 +1,6 @@
 """Wording of common licence notices, by SPDX identifier; several wordings may name one licence."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -69,7 +69,20 @@ def creative_commons_notices() -> Iterator[tuple[str, str]]:
                 yield name, f"{opening} a Creative Commons {'-'.join(parts)} {version} International License"
 
 
-NOTICES = (
+def tags_and_short_names(names: Iterable[str]) -> Iterator[tuple[str, str]]:
+    """The tag that source files carry, and the short names of GNU and Creative Commons licences."""
+    for name in sorted(set(names)):
+        yield name, f"SPDX-License-Identifier: {name}"
+        family, _, rest = name.partition("-")
+        if family.endswith("GPL"):
+            yield name, f"under {name}"
+            yield name, f"under the {name}"
+            yield name, f"under the GNU {name}"
+        elif family == "CC":
+            yield name, f"CC {rest}"
+
+
+TEXTS = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     ("MIT", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -116,3 +129,5 @@ License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"""),
     *gnu_notices(),
     *creative_commons_notices(),
 )
+
+NOTICES = (*TEXTS, *tags_and_short_names(name for name, _ in TEXTS))

@@ -73,6 +73,12 @@ def align(text: Sequence[str], wording: Sequence[str]) -> list[tuple[int, int]]:
     return sorted(pairs)
 
 
+def edits(pairs: Sequence[tuple[int, int]], size: int) -> int:
+    """Words to insert, drop or replace in the matched stretch to get the whole wording of ``size`` words."""
+    between = [max(b[0] - a[0], b[1] - a[1]) - 1 for a, b in zip(pairs, pairs[1:])]
+    return pairs[0][1] + sum(between) + size - 1 - pairs[-1][1]
+
+
 def split_words(text: str) -> list[str]:
     words = WORD.findall(text.lower())
     versions = {w: m[1] for w in set(words) if w[-1].isdigit() and (m := VERSION.fullmatch(w))}
@@ -133,6 +139,9 @@ def find_notices(text: str, known: Sequence[Wording]) -> list[tuple[str, float,
             pairs = align(words[start : begin + size + slack], k.words)
             if len(pairs) >= k.least and k.names <= {j for _, j in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
+                # Words that lie scattered over a longer stretch are no notice.
+                if last - first >= size + size // 4 or (k.names and edits(pairs, size) > size - k.least):
+                    continue
                 found.append((len(pairs), k.license, len(pairs) / size, first, last - first + 1))
                 if len(pairs) == size:
                     done = last
@@ -146,8 +155,8 @@ def find_notices(text: str, known: Sequence[Wording]) -> list[tuple[str, float,
 def scan_licenses(docs: DataFrame, notices: Sequence[tuple[str, str]] = NOTICES, least: float = LEAST_COVERAGE) -> DataFrame:
     """``doc_id`` and the ``notices`` in each row's whole text, in text order.
 
-    A notice counts when at least the share ``least`` of its wording is there; ``start`` and ``length`` count words. Null
-    and empty texts have no notices. Repeated rows and null ids are handled row by row; other columns
+    A notice counts when at least the share ``least`` of its wording is there, on a stretch at most a quarter longer than
+    the wording; in short wordings, inserted words count like missing ones. ``start`` and ``length`` count words. Null and empty texts have no notices, and an empty table has no rows. Repeated rows and null ids are handled row by row; other columns
     are ignored.
     """
     known = wordings(notices, least)

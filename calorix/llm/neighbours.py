@@ -2,8 +2,9 @@
 
 A table of the index turns every vector by a fast pseudo-random rotation (three rounds of random signs
 and a Hadamard transform) and files it under the signed axis nearest to it. A query looks under its
-several nearest axes in each table. What it finds there is ranked by exact inner products. Cells are
-cut into blocks of bounded size, so a cell may hold most of the table.
+several nearest axes in each table. What it finds there is ranked by exact inner products. How many axes
+it takes is measured: a few queries are searched exactly first. Cells are cut into blocks of bounded
+size, so a cell may hold most of the table.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from calorix.llm.stages import stored
 
-#: With 12 tables and an eighth of the signed axes probed, about 98 of 100 true neighbours are found
-#: among 64-dimensional vectors that hardly cluster, which is the hardest case.
-TABLES = 12
-PROBED = 1 / 8
+TABLES = 4
+#: Share of the true neighbours to find, and number of queries that are searched exactly to set the axes probed for it.
+RECALL = 0.95
+MEASURED_QUERIES = 100
 BLOCK_ROWS = 8192
 BLOCK_QUERIES = 2048
 
@@ -45,7 +47,12 @@ def signed_axes(vectors: np.ndarray, table: int) -> np.ndarray:
     return np.stack([turned, -turned], axis=2).reshape(len(vectors), 2 * size)
 
 
-def in_cells(vectors: DataFrame, tables: int, probed: float = 0.0) -> DataFrame:
+def number_type(*frames: DataFrame) -> str:
+    """NumPy type that holds the components of all ``embedding`` columns unchanged."""
+    return "<f4" if all(f.schema["embedding"].dataType.elementType == T.FloatType() for f in frames) else "<f8"
+
+
+def in_cells(vectors: DataFrame, kind: str, tables: int, probed: float = 0.0) -> DataFrame:
     """One row per vector, table and cell: the nearest axis, or the nearest share ``probed`` of all axes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,12 +61,13 @@ def in_cells(vectors: DataFrame, tables: int, probed: float = 0.0) -> DataFrame:
             for size in np.unique(sizes):
                 chosen = np.flatnonzero(sizes == size)
                 ids = batch.column(0).take(pa.array(chosen))
-                packed = np.stack([np.asarray(v.as_py(), "<f8") for v in batch.column(1).take(pa.array(chosen))])
+                packed = np.asarray(batch.column(1).take(pa.array(chosen)).flatten(), kind).reshape(len(chosen), size)
                 raw = pa.array([v.tobytes() for v in packed], pa.binary())
+                packed = packed.astype("f8")
                 scaled = packed / np.abs(packed).max(axis=1, keepdims=True)
                 for table in range(tables):
                     along = signed_axes(scaled, table)
-                    probes = max(1, int(along.shape[1] * probed))
+                    probes = max(1, round(along.shape[1] * probed))
                     axes = np.argsort(-along, axis=1, kind="stable")[:, :probes]
                     rows = pa.array(np.repeat(np.arange(len(packed)), probes))
                     cells = pa.array((axes + table * along.shape[1]).ravel(), pa.int32())
@@ -68,7 +76,7 @@ def in_cells(vectors: DataFrame, tables: int, probed: float = 0.0) -> DataFrame:
     return vectors.select("vec_id", "embedding", F.size("embedding")).mapInArrow(run, CELLS)
 
 
-def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+def best_in_block(queries: pa.Table, rows: pa.Table, k: int, kind: str) -> pa.Table:
     """The ``k`` rows with the largest inner product for each query; of equal ones, those with smaller ids."""
     ids, query_ids = np.asarray(rows["vec_id"]), np.asarray(queries["vec_id"])
     raw = np.array(rows["vector"].to_pylist(), dtype=object)
@@ -81,8 +89,8 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
         ids, raw = ids[keep], raw[keep]
     found: list[tuple[np.ndarray, ...]] = []
     if len(ids) and len(query_ids):
-        vectors = np.frombuffer(b"".join(raw), "<f8").reshape(len(ids), -1)
-        asked = np.frombuffer(b"".join(queries["vector"].to_pylist()), "<f8").reshape(len(query_ids), -1)
+        vectors = np.frombuffer(b"".join(raw), kind).reshape(len(ids), -1).astype("f8")
+        asked = np.frombuffer(b"".join(queries["vector"].to_pylist()), kind).reshape(len(query_ids), -1).astype("f8")
         for at in range(0, len(asked), 256):
             part, part_ids = asked[at : at + 256], query_ids[at : at + 256]
             rough = part @ vectors.T
@@ -99,7 +107,7 @@ def best_in_block(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
 
-def search_cells(asked: DataFrame, filed: DataFrame, k: int, block_rows: int, block_queries: int) -> DataFrame:
+def search_cells(asked: DataFrame, filed: DataFrame, k: int, kind: str, block_rows: int, block_queries: int) -> DataFrame:
     """The best ``k`` rows per query, cell and block; a large cell is cut into a grid of blocks."""
     key = [F.col("cell"), F.length("vector").alias("width")]
 
@@ -119,11 +127,39 @@ def search_cells(asked: DataFrame, filed: DataFrame, k: int, block_rows: int, bl
         return placed.groupBy("cell", "width", "row_blocks", "query_blocks")
 
     sides = dealt(asked, "query_blocks", "row_blocks"), dealt(filed, "row_blocks", "query_blocks")
-    return sides[0].cogroup(sides[1]).applyInArrow(lambda q, r: best_in_block(q, r, k), FOUND)
+    return sides[0].cogroup(sides[1]).applyInArrow(lambda q, r: best_in_block(q, r, k, kind), FOUND)
+
+
+def share_to_probe(pairs: np.ndarray, tables: int, recall: float) -> float:
+    """Least share of the axes under which a query finds the share ``recall`` of its neighbours in some table.
+
+    ``pairs`` holds a query and one of its true neighbours per row.
+    """
+    places = []
+    for table in range(tables):
+        asked, filed = (signed_axes(side, table) for side in (pairs[:, 0], pairs[:, 1]))
+        rows, axis = np.arange(len(pairs)), filed.argmax(axis=1)
+        places.append((asked > asked[rows, axis][:, None]).sum(axis=1))
+    needed = np.sort(np.min(places, axis=0))
+    return float(needed[int(np.ceil(recall * len(needed))) - 1] + 1) / asked.shape[1]
+
+
+def measured_share(queries: DataFrame, vectors: DataFrame, found: DataFrame, k: int, tables: int, recall: float) -> float:
+    """:func:`share_to_probe` for queries whose neighbours ``found`` are known exactly; the largest one of all widths."""
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    known = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")).withColumn("rank", F.row_number().over(best))
+    asked = queries.groupBy(F.col("vec_id").alias("query_id")).agg(F.first("embedding").alias("asked"))
+    pairs = F.broadcast(known.where(F.col("rank") <= k).join(asked, "query_id"))  # at most k rows per measured query
+    rows = vectors.join(pairs, "vec_id").groupBy("query_id", "vec_id").agg(F.first("asked").alias("a"), F.first("embedding").alias("b"))
+    by_width: dict[int, list] = {}
+    for row in rows.collect():
+        if len(row.a) == len(row.b):
+            by_width.setdefault(len(row.a), []).append((row.a, row.b))
+    return max((share_to_probe(np.array(pairs, "f8"), tables, recall) for pairs in by_width.values()), default=1.0)
 
 
 def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, tables: int = TABLES,
-                       probed: float = PROBED, block_rows: int = BLOCK_ROWS,
+                       probed: float | None = None, recall: float = RECALL, block_rows: int = BLOCK_ROWS,
                        block_queries: int = BLOCK_QUERIES) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products found per query.
 
@@ -131,17 +167,29 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 20, tabl
     or zero or hold null or non-finite components, take no part. A query never finds rows with its own
     id; repeated rows count once. Vectors of different dimensions are not compared. A query that finds
     fewer than ``k`` rows in the cells it probes goes through all rows instead, so it gets fewer only
-    if there are no more.
+    if there are no more. An empty table of either kind gives an empty result.
+
+    ``probed`` is the share of axes that a query takes in each table. By default it is the least one that
+    finds the share ``recall`` of the neighbours of ``MEASURED_QUERIES`` queries, which are searched exactly.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = ~F.coalesce(bad, F.lit(True)) & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull()
     vectors, queries = vectors.where(usable), queries.where(usable)
-    found = search_cells(in_cells(queries, tables, probed), in_cells(vectors, tables), k, block_rows, block_queries)
+    kind = number_type(queries, vectors)
+
+    def exact(asked: DataFrame) -> DataFrame:
+        return search_cells(in_cells(asked, kind, 1, 1.0), in_cells(vectors, kind, 1), k, kind, block_rows, block_queries)
+
+    if probed is None:
+        sample = stored(queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED_QUERIES), "measured-queries")
+        probed = measured_share(sample, vectors, exact(sample), k, tables, recall)
+    found = search_cells(
+        in_cells(queries, kind, tables, probed), in_cells(vectors, kind, tables), k, kind, block_rows, block_queries
+    )
     found = stored(found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score")), "neighbours")
     served = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= k)
-    short = in_cells(queries.join(served, "vec_id", "left_anti"), 1, 1.0)
-    rest = search_cells(short, in_cells(vectors, 1), k, block_rows, block_queries)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    rest = exact(queries.join(served, "vec_id", "left_anti"))
     merged = found.union(rest).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     return merged.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score"

@@ -116,6 +116,11 @@ class PrefixTable(dict):
         self[word] = found = tuple(ids)
         return found
 
+    def forget(self) -> None:
+        """Drop what was remembered about words, so that a long-running worker does not grow."""
+        self.clear()
+        self.compatible.clear()
+
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
@@ -146,7 +151,7 @@ def encode_and_decode(docs: DataFrame, model_path: str) -> DataFrame:
         end = processor.eos_id()
         for batch in batches:
             if len(table) > MEMO_WORDS:
-                table.clear()
+                table.forget()
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 ids = [[*table.encode(text or ""), end] for text in part.column(1).to_pylist()]

@@ -152,7 +152,7 @@ def fingerprint_links(codes: DataFrame, limit: int = 2, crowded: int = CROWDED)
     sizes = keyed.groupBy("key").count()
     shared = sizes.where(F.col("count").between(2, crowded)).select("key")
     full = keyed.join(sizes.where(F.col("count") > crowded).select("key"), "key").select("fingerprint").distinct()
-    again = full.select("fingerprint", agreeing_blocks(F.col("fingerprint"), 4 * limit, limit).alias("key"))
+    again = full.select("fingerprint", agreeing_blocks(F.col("fingerprint"), max(4 * limit, 1), limit).alias("key"))
     buckets = [
         part.groupBy("key").agg(F.collect_list("fingerprint").alias("codes")).where(F.size("codes") > 1).select("codes")
         for part in (keyed.join(shared, "key"), again)

@@ -50,7 +50,7 @@ def entries_for(url: Column, deepest: int) -> Column:
     """All entries that cover ``url``, given the most folders that any entry has."""
     labels = F.split(host_of(url), r"\.")
     folders = F.slice(folders_of(F.regexp_extract(url, ADDRESS, 2)), 1, max(deepest, 1))
-    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, 64), "."))
+    domains = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     depths = F.filter(F.sequence(F.lit(0), F.size(folders)), lambda n: n <= deepest)
     return F.flatten(F.transform(domains, lambda domain: F.transform(depths, lambda n: F.concat_ws(
         "/", domain, F.when(n > 0, F.array_join(F.slice(folders, 1, n), "/"))

@@ -9,7 +9,7 @@ from conftest import data_dir
 from odd_rows import no_docs, odd_docs  # fixtures
 
 from calorix.llm.license_texts import NOTICES
-from calorix.llm.licenses import align, scan_licenses
+from calorix.llm.licenses import align, scan_licenses, split_words
 from calorix.llm.neighbours import nearest_neighbours
 from calorix.llm.quality_classifier import classify, train_classifier
 from calorix.llm.quality_rules import judge_documents
@@ -177,3 +177,57 @@ def test_neighbours(spark):
         assert hits >= 0.9 * 300
     few = table.where("vec_id < 8")
     assert nearest_neighbours(few.where("vec_id = 0"), few, k=20).count() == 7
+
+
+def test_neighbours_of_empty_tables(spark):
+    rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [2.0, 1.0])], "vec_id long, embedding array<float>")
+    none = rows.limit(0)
+    assert nearest_neighbours(none, rows).count() == nearest_neighbours(rows, none).count() == nearest_neighbours(none, none).count() == 0
+
+
+def test_entries_of_hosts_with_very_many_labels_apply(spark):
+    host = ".".join(f"l{i}" for i in range(100)) + ".bad.org"
+    day = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
+    pages = spark.createDataFrame([(1, f"http://{host}/a", day)], "page_id long, url string, fetched_at timestamp")
+    changes = spark.createDataFrame([(host[3:], day, "block", "spam")], "entry string, changed_at timestamp, action string, category string")
+    assert [r.entry for r in filter_pages(pages, changes).collect()] == [host[3:]]
+    assert filter_pages(pages.limit(0), changes).count() == 0
+    assert not filter_pages(pages, changes.limit(0)).first().blocked
+
+
+def test_tags_and_short_names_are_notices_and_scattered_words_are_not(spark, no_docs):
+    # Sentences made up for the test.
+    texts = {
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: GPL-2.0-or-later": "GPL-2.0-or-later",
+        "/* SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0", "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "It is licensed under GPL-3.0.": "GPL-3.0", "The tool was released under the GNU AGPL v3 in May.": "AGPL-3.0",
+        "Photo: CC BY 4.0, by the author": "CC-BY-4.0", "Pictures (CC BY-NC-SA 3.0) are free": "CC-BY-NC-SA-3.0",
+        "The album was released in May under the label MIT, license pending.": None,
+        "He sent a CC to everyone by the 4th of May.": None, "Under the bridge there is a GNU, says the GPL of 3 others.": None,
+    }
+    rows = [(i, f"Some words. {t} More words.") for i, t in enumerate(texts)]
+    found = {r.doc_id: [n.license for n in r.notices] for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: [name] if name else [] for i, name in enumerate(texts.values())}
+    assert scan_licenses(no_docs).count() == 0
+
+
+def longest_common(a, b):
+    best = [0] * (len(b) + 1)
+    for x in a:
+        before = 0
+        for j, y in enumerate(b, 1):
+            before, best[j] = best[j], before + 1 if x == y else max(best[j], best[j - 1])
+    return best[-1]
+
+
+def test_coverage_is_that_of_the_best_alignment():
+    rng = np.random.default_rng(1)
+    for name, text in NOTICES:
+        wording = split_words(text)
+        if len(wording) < 30:
+            continue
+        for _ in range(3):
+            changed = [w if rng.random() > 0.08 else "changed" for w in wording]
+            pairs = align(["before", "it", *changed, "after"], wording)
+            assert all(["before", "it", *changed, "after"][i] == wording[j] for i, j in pairs)
+            assert len(pairs) >= 0.97 * longest_common(changed, wording)

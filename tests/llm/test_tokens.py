@@ -135,3 +135,17 @@ def test_token_counts_equal_the_library(spark, odd_docs, no_docs, name):
         text = "".join(pick.choice(parts) for _ in range(pick.randint(0, 60)))
         pieces = counter.pieces(text, 5)
         assert sum(counter.lengths(pieces)) == count(text), text
+
+
+def test_a_block_of_very_many_different_ids_comes_back():
+    ids = np.random.default_rng(0).permutation(300_000).astype("<u4")
+    assert (decode_ids(encode_ids(ids), len(ids)) == ids).all()
+
+
+def test_a_full_memo_is_dropped_whole():
+    with open(piece_model_path(), "rb") as f:
+        table = PrefixTable(f.read())
+    before = table.encode("some words to remember")
+    assert table and table.compatible
+    table.forget()
+    assert not table and not table.compatible and table.encode("some words to remember") == before
