@@ -1,6 +1,7 @@
 """Document quality from a text classifier and the record of the site a document comes from.
 
-A logistic regression on character frequencies gives each document's own evidence. The evidence of a
+A logistic regression on the words, word pairs and character frequencies of a text gives each document's
+own evidence, as far as the text is written in characters that the labelled documents showed. The evidence of a
 site's documents, and of those under one path of it, sets how likely another document from there is
 to be good. Sites and paths with few documents are pulled toward the level above by as much as sites
 (paths) in general agree with that level, which is estimated from all documents.
@@ -9,6 +10,7 @@ to be good. Sites and paths with few documents are pulled toward the level above
 from __future__ import annotations
 
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -19,6 +21,7 @@ from calorix.llm.stages import stored
 
 #: Labelled documents used to fit the classifier, chosen by a hash of their ids.
 TRAINING_ROWS = 5000
+TRAINING_BYTES = 20_000
 RIDGE = 1.0
 #: Up to this many host and path pairs (some 50 bytes each), their records are broadcast to the documents.
 BROADCAST_PATHS = 200_000
@@ -26,33 +29,91 @@ BROADCAST_PATHS = 200_000
 FIRMEST = 6.0
 
 
-def text_features(text: bytes | None) -> np.ndarray:
+#: Hashed words, and as many hashed pairs of neighbouring words, that the classifier tells apart.
+BUCKETS = 1 << 20
+#: Documents that a word is taken to have been in before any was seen, split like all documents between good and bad.
+WORD_PRIOR = 2.0
+#: A frequency counts as at most this many standard deviations from the usual.
+FARTHEST = 5.0
+
+
+def character_shape(raw: bytes) -> np.ndarray:
     """Share of each byte value, and the number, mean length and variety of words."""
-    raw = text or b""
     words = raw.split()
     shape = [np.log1p(len(words)), len(raw) / (len(words) + 1), len(set(words)) / (len(words) + 1)]
     counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256) / (len(raw) + 1)
-    return np.concatenate([np.sqrt(counts), shape]).astype(np.float32)
+    return np.concatenate([np.sqrt(counts), shape])
+
+
+def word_buckets(raw: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct hashed words and pairs of neighbouring words, whatever their ASCII case."""
+    words = raw.lower().split()
+    codes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    pairs = codes[:-1] * np.uint32(0x9E3779B1) + codes[1:]
+    pairs ^= pairs >> np.uint32(15)
+    return np.unique(codes % BUCKETS), np.unique(pairs % BUCKETS) + BUCKETS
+
+
+def characters(raw: bytes) -> np.ndarray:
+    """Code points of a text without ASCII white space and control characters; those above 65,535 share numbers with others."""
+    points = np.frombuffer(raw.decode("utf-8", "replace").encode("utf-32-le"), "<u4")
+    return points[points > 32] & 0xFFFF
+
+
+def word_ratios(buckets: list[tuple[np.ndarray, np.ndarray]], good: np.ndarray) -> np.ndarray:
+    """Per bucket, the log of how much more often good documents have it than bad ones; zero for unseen ones."""
+    counts = np.zeros((2, 2 * BUCKETS))
+    for pair, label in zip(buckets, good):
+        for side in pair:
+            counts[int(label), side] += 1
+    bad, fine = len(good) - good.sum(), good.sum()
+    if not bad or not fine:
+        return np.zeros(2 * BUCKETS, np.float32)
+    share = fine / len(good)
+    ratio = np.log((counts[1] + WORD_PRIOR * share) / (counts[0] + WORD_PRIOR * (1 - share))) - np.log(fine / bad)
+    return ratio.astype(np.float32)
+
+
+def word_scores(buckets: tuple[np.ndarray, np.ndarray], ratios: np.ndarray) -> list[float]:
+    return [float(ratios[side].mean()) if len(side) else 0.0 for side in buckets]
 
 
 @dataclass
 class TextClassifier:
-    """Logistic regression over standardised ``text_features``."""
+    """Logistic regression over standardised character and word features."""
 
     mean: np.ndarray
     scale: np.ndarray
     weights: np.ndarray
     intercept: float
+    ratios: np.ndarray
+    familiar: np.ndarray
+    """Whether training texts had each character."""
+    seen: np.ndarray
+    """Whether they had each word."""
+    usual: float
+    """Log-odds of a document about whose text nothing is known."""
 
     @classmethod
-    def fit(cls, features: np.ndarray, good: np.ndarray) -> TextClassifier:
+    def fit(cls, texts: list[bytes], good: np.ndarray) -> TextClassifier:
         """Penalised maximum likelihood by Newton steps; constant odds if there is only one class."""
         share = (good.sum() + 1) / (len(good) + 2)
-        width = features.shape[1] if len(features) else len(text_features(b""))
+        usual = float(np.log(share / (1 - share)))
+        buckets = [word_buckets(t) for t in texts]
+        familiar, seen = np.zeros(1 << 16, bool), np.zeros(BUCKETS, bool)
+        for text, (words, _) in zip(texts, buckets):
+            familiar[characters(text)] = True
+            seen[words] = True
+        width = 256 + 3 + 2
+        ratios = word_ratios(buckets, good)
         if len(set(good.tolist())) < 2:
-            return cls(np.zeros(width), np.ones(width), np.zeros(width), float(np.log(share / (1 - share))))
+            return cls(np.zeros(width), np.ones(width), np.zeros(width), usual, ratios, familiar, seen, usual)
+        # Each half is scored by the words of the other one, as unseen documents will be.
+        halves = [np.arange(len(good)) % 2 == h for h in (0, 1)]
+        other = [word_ratios([b for b, inside in zip(buckets, half) if not inside], good[~half]) for half in halves]
+        features = np.array([[*character_shape(t), *word_scores(b, other[i % 2])] for i, (t, b) in enumerate(zip(texts, buckets))])
         mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
-        inputs = np.hstack([(features - mean) / scale, np.ones((len(features), 1))])
+        inputs = np.hstack([np.clip((features - mean) / scale, -FARTHEST, FARTHEST), np.ones((len(features), 1))])
         penalty = np.full(width + 1, RIDGE)
         penalty[-1] = 1e-6
         weights = np.zeros(width + 1)
@@ -64,27 +125,42 @@ class TextClassifier:
             weights += step
             if np.abs(step).max() < 1e-6:
                 break
-        return cls(mean, scale, weights[:-1], float(weights[-1]))
+        return cls(mean, scale, weights[:-1], float(weights[-1]), ratios, familiar, seen, usual)
+
+    def judge(self, raw: bytes) -> float:
+        """Log-odds that a text is good.
+
+        They stay near the usual ones as far as its characters are unknown. What speaks for a text counts
+        only as far as its words are known: letters in the usual mix do not make it a good one.
+        """
+        buckets = word_buckets(raw)
+        features = np.array([*character_shape(raw), *word_scores(buckets, self.ratios)])
+        found = float(np.clip((features - self.mean) / self.scale, -FARTHEST, FARTHEST) @ self.weights) + self.intercept
+        points = characters(raw)
+        if not len(points):
+            return found
+        known = float(self.familiar[points].mean())
+        if found > self.usual:
+            known *= float(self.seen[buckets[0]].mean())
+        return self.usual + (found - self.usual) * known
 
     def log_odds(self, texts: pd.Series) -> pd.Series:
-        scores = [float((text_features(t) - self.mean) / self.scale @ self.weights) + self.intercept for t in texts]
-        return pd.Series(np.array(scores, float))
+        return pd.Series([self.judge(t or b"") for t in texts], dtype=float)
 
 
 def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> TextClassifier:
-    """Fit on at most ``rows`` labelled documents. ``labels`` has ``doc_id`` and ``quality`` (1: good)."""
-    known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
-    sample = F.broadcast(known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows))
+    """Fit on at most ``rows`` labelled documents that are there. ``labels`` has ``doc_id`` and ``quality`` (1: good).
 
-    @F.pandas_udf("binary")
-    def features(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: text_features(t).tobytes())
-
-    found = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(sample, "doc_id")
+    Texts of more than ``TRAINING_BYTES`` are not used for fitting, so that the driver's share stays small.
+    """
+    known = labels.where("doc_id is not null and quality is not null").select("doc_id", "quality")
+    usable = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= TRAINING_BYTES)
+    order = [F.xxhash64("doc_id"), "doc_id", "quality"]
+    present = known.join(usable.select("doc_id"), "doc_id", "left_semi").orderBy(*order).limit(rows)
+    found = usable.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(present), "doc_id")
     # An id may repeat in either table; the bound on rows holds all the same.
-    chosen = found.select("quality", features("text").alias("features")).limit(rows).collect()
-    inputs = np.array([np.frombuffer(r.features, np.float32) for r in chosen], float)
-    return TextClassifier.fit(inputs, np.array([r.quality > 0 for r in chosen], float))
+    chosen = found.orderBy(*order, "text").limit(rows).select("quality", "text").collect()
+    return TextClassifier.fit([bytes(r.text or b"") for r in chosen], np.array([r.quality > 0 for r in chosen], float))
 
 
 def agreement(groups: DataFrame, mean: Column) -> float:

@@ -231,3 +231,54 @@ def test_coverage_is_that_of_the_best_alignment():
             pairs = align(["before", "it", *changed, "after"], wording)
             assert all(["before", "it", *changed, "after"][i] == wording[j] for i, j in pairs)
             assert len(pairs) >= 0.97 * longest_common(changed, wording)
+
+
+def test_words_count_where_letters_do_not_and_unseen_scripts_stay_undecided(spark):
+    # Made-up texts: both classes use the same letters, in other words.
+    rng = np.random.default_rng(2)
+    fine, poor = "stone later bread earth least night".split(), "notes alter beard heart stale thing".split()
+    text = lambda words: " ".join(rng.choice(words, 60))
+    rows = [(i, text(fine if i % 5 else poor), "s", "en") for i in range(600)]
+    rows += [(1000, text(fine), "s", "en"), (1001, text(poor), "s", "en"), (1002, "河水流过旧磨坊，一直流到大海，船只在那里等待早潮。" * 9, "s", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 5 > 0)) for i in range(600)] + [(i, 1) for i in range(9000, 12000)], "doc_id long, quality int")
+    model = train_classifier(docs, labels, rows=600)
+    judged = {r.doc_id: r for r in classify(docs, model, "source", "lang").collect()}
+    assert judged[1000].kept and not judged[1001].kept
+    scrambled = " ".join("".join(rng.permutation(list("stoneearth"))) for _ in range(60))
+    # Nothing may speak for a text of unknown words, whatever its letters.
+    assert model.judge(scrambled.encode()) - model.usual < 0.1 * (judged[1000].evidence - model.usual)
+    assert abs(judged[1002].evidence - np.log(480.5 / 120.5)) < 0.2 and judged[1002].kept
+
+
+def plain_agreement(groups):
+    groups = [g for g in groups if g[0] > 1]
+    seen = sum(n * (good / n - mean) ** 2 for n, good, mean in groups)
+    chance = sum(mean * (1 - mean) for _, _, mean in groups)
+    if seen <= chance:
+        return 1000.0
+    return min(1000.0, max(2.0, sum(n * mean * (1 - mean) for n, _, mean in groups) / (seen - chance)))
+
+
+def test_site_and_path_records_equal_plain_python(spark):
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text", "source", "lang")
+    docs = docs.selectExpr("doc_id", "text", "nullif(source, 'x') AS source", "nullif(lang, 'de') AS lang")
+    labels = spark.read.parquet(f"{data_dir('sf0.001')}/labels.parquet")
+    rows = classify(docs, train_classifier(docs, labels), "source", "lang").collect()
+    chance = [1 / (1 + np.exp(-np.clip(r.evidence, -6, 6))) for r in rows]
+    hosts, paths = {}, {}
+    for r, p in zip(rows, chance):
+        for table, key in ((hosts, r.source), (paths, (r.source, r.lang))):
+            n, good = table.get(key, (0, 0.0))
+            table[key] = n + 1, good + p
+    overall = (sum(chance) + 1) / (len(rows) + 2)
+    host_weight = plain_agreement([(n, good, overall) for n, good in hosts.values()])
+    means = {h: (good + host_weight * overall) / (n + host_weight) for h, (n, good) in hosts.items()}
+    path_weight = plain_agreement([(n, good, means[h]) for (h, _), (n, good) in paths.items()])
+    for r, p in zip(rows, chance):
+        n, good = hosts[r.source]
+        host = (good - p + host_weight * overall) / (n - 1 + host_weight)
+        n, good = paths[r.source, r.lang]
+        site = min(0.99, max(0.01, (good - p + path_weight * host) / (n - 1 + path_weight)))
+        odds = r.evidence + np.log(site / (1 - site)) - np.log(overall / (1 - overall))
+        assert abs(r.site_quality - site) < 1e-9 and abs(r.quality - 1 / (1 + np.exp(-odds))) < 1e-9 and r.kept == (r.quality >= 0.5)
