@@ -6,7 +6,8 @@ Consecutive windows share one, so they travel as one packed string, the run, and
 
 Three steps keep the traffic low. Minimisers that only one document has are dropped. Runs that are
 equal as a whole are settled by a digest. Only runs that share a minimiser but differ as a whole are
-cut from the texts and sent to their bucket, where sorting brings equal windows together.
+cut from the texts and sent to their bucket, where sorting brings equal windows together. The runs of a
+minimiser that very many documents have are never gathered in one task.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from calorix.llm.stages import stored
+from calorix.llm.stages import discard, join_counted, stored, stored_at
 
 WINDOW_WORDS = 50
 GROUP_WORDS = 5
@@ -155,8 +156,9 @@ def repeats_across_tasks(packed: DataFrame, window: int) -> DataFrame:
 
     schema = "minimiser long, digest binary, doc_id long, at int, words binary"
     windows = packed.select("minimiser", "digest", "doc_id", "packed").mapInArrow(unpack, schema)
-    firsts = windows.groupBy("words").agg(F.min("doc_id").alias("first"))
-    late = windows.join(firsts, "words").where("doc_id > first")
+    windows = stored(windows, "single-windows")
+    owners = windows.groupBy("words").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("uses"))
+    late = join_counted(windows, stored(owners.where("first < last"), "window-owners"), ["words"], "uses").where("doc_id > first")
     return late.groupBy("minimiser", "digest").agg(F.collect_list("at").alias("repeated"))
 
 
@@ -166,23 +168,26 @@ def repeated_runs(texts: DataFrame, window: int = WINDOW_WORDS, crowded: int = C
     A span has the first window (``start``), the number of ``windows`` and which of them are
     ``repeated`` (null: all).
     """
-    runs = stored(text_runs(texts, window), "window-runs", "lz4")
-    owners = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shared = stored(runs.join(owners.where("low < high"), "minimiser", "left_semi"), "shared-runs")
+    runs, folder = stored_at(text_runs(texts, window), "window-runs", "lz4")
+    owners = runs.groupBy("minimiser").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("uses"))
+    owners = stored(owners.where("low < high").select("minimiser", "uses"), "shared-minimisers")
+    shared = stored(join_counted(runs, owners, ["minimiser"], "uses").select(*runs.columns), "shared-runs")
+    discard(texts.sparkSession, folder)
     place = F.struct("doc_id", "text_key", "start", "windows")
-    firsts = stored(shared.groupBy("minimiser", "digest").agg(F.min(place).alias("first")), "first-runs")
-    mixed = firsts.groupBy("minimiser").agg(F.count("*").alias("members")).where("members > 1")
-    wanted = firsts.join(mixed, "minimiser").select(
+    firsts = shared.groupBy("minimiser", "digest").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+    firsts = stored(firsts, "first-runs")
+    mixed = stored(firsts.groupBy("minimiser").agg(F.count("*").alias("members")).where("members > 1"), "mixed-minimisers")
+    wanted = join_counted(firsts, mixed, ["minimiser"], "members").select(
         "minimiser", "digest", "first.*", (F.col("members") > crowded).alias("crowded")
     )
     packed = stored(cut_runs(texts, wanted, window), "packed-runs")
     late = repeats_in_buckets(packed.where("not crowded"), window).union(
         repeats_across_tasks(packed.where("crowded"), window)
     )
-    settled = firsts.select("minimiser", "digest", F.col("first.doc_id").alias("first")).join(
-        late, ["minimiser", "digest"], "left"
+    settled = firsts.select("minimiser", "digest", F.col("first.doc_id").alias("first"), "copies").join(
+        stored(late, "late-windows"), ["minimiser", "digest"], "left"
     )
-    found = shared.join(settled, ["minimiser", "digest"]).where("doc_id > first or repeated is not null")
+    found = join_counted(shared, settled, ["minimiser", "digest"], "copies").where("doc_id > first or repeated is not null")
     repeated = F.when(F.col("doc_id") == F.col("first"), F.col("repeated"))
     return found.groupBy("doc_id", "text_key").agg(
         # A set, since a repeated row brings each of its runs again.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from calorix.session import fresh_folder
 
+#: A key is common if it has more than one row in this many.
+COMMON_PARTS = 1000
+
 
 def stored(df: DataFrame, purpose: str, codec: str = "zstd") -> DataFrame:
     """Write ``df`` once to the shared work folder and read it back.
@@ -30,6 +33,19 @@ def discard(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def join_counted(rows: DataFrame, facts: DataFrame, keys: list[str], counted: str) -> DataFrame:
+    """Inner join of ``rows`` with ``facts``, where a single key may hold a large part of all ``rows``.
+
+    ``facts`` has each key once and, in ``counted``, how many ``rows`` have it. Keys with over a
+    thousandth of all rows are broadcast, and fewer than a thousand can be that common; their rows stay
+    in the tasks they are in. All others meet in a shuffle. Both tables are read twice, so give stored ones.
+    """
+    limit = rows.count() // COMMON_PARTS
+    common = F.broadcast(facts.where(F.col(counted) > limit))
+    rare = rows.join(F.broadcast(common.select(*keys)), keys, "left_anti")
+    return rows.join(common, keys).union(rare.join(facts.where(F.col(counted) <= limit), keys))
+
+
 def with_part_base(df: DataFrame, part: str, amount: str, base: str) -> DataFrame:
     """Add ``base``: the sum of ``amount`` over all rows of lower ``part`` numbers.
 

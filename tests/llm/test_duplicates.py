@@ -7,10 +7,12 @@ from itertools import combinations
 import numpy as np
 import xxhash
 from odd_rows import no_docs, odd_docs  # fixtures
+from pyspark.sql import functions as F
 
 from calorix.llm.components import connected_components
 from calorix.llm.repeats import remove_repeats
 from calorix.llm.simhash import GrayIndex, drop_near_duplicates, fingerprint, fingerprint_links, near_duplicates
+from calorix.llm.stages import join_counted
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -111,3 +113,23 @@ def test_repeated_passages(spark, odd_docs, no_docs):
         got = sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(re.findall(WORD, r.text or ""))) for r in found)
         assert got == plain_removal(rows, 8)
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_a_passage_that_a_third_of_all_documents_share(spark):
+    pick = random.Random(9)
+    passage = " ".join(f"shared{i}" for i in range(12))
+    own = [" ".join(pick.choice("abcdefgh") for _ in range(pick.randint(5, 30))) for _ in range(600)]
+    rows = [(i, f"{t} {passage} {t}" if i % 3 == 0 else t) for i, t in enumerate(own)]
+    for crowded in (2000, 20):
+        found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 8, crowded).collect()
+        got = sorted((str(r.doc_id), r.n_words, r.n_removed, " ".join(r.text.split())) for r in found)
+        assert got == plain_removal(rows, 8)
+
+
+def test_rows_of_a_common_key_stay_spread(spark):
+    rows = spark.range(0, 9000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    facts = rows.groupBy("key").count().where("key % 2 = 0").withColumnRenamed("count", "uses")
+    joined = join_counted(rows, facts, ["key"], "uses")
+    assert joined.count() == rows.where("key % 2 = 0").count()
+    tasks = joined.where("key = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 8 and max(r["count"] for r in tasks) < 400
