@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from calorix.llm.stages import COMMON_PARTS, stored
+
 ADDRESS = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/?#@]*@)?([^/:?#]+)(?::\d*)?([^?#]*)"
 
 
@@ -57,6 +59,18 @@ def entries_for(url: Column, deepest: int) -> Column:
     ))))
 
 
+def common_entries(pages: DataFrame, deepest: int) -> DataFrame:
+    """``sought`` and ``parts``: entries, listed or not, that so many pages ask for that one task shouldn't join them.
+
+    Top-level domains are the usual case. An entry is common with over a thousandth of all requests, so
+    there are fewer than a thousand.
+    """
+    sought = pages.select(F.explode(entries_for(F.col("url"), deepest)).alias("sought"))
+    share = max(sought.count() // COMMON_PARTS, 1)
+    common = sought.groupBy("sought").agg(F.count("*").alias("uses")).where(F.col("uses") > share)
+    return stored(common.select("sought", F.ceil(F.col("uses") / share).cast("int").alias("parts")), "common-entries")
+
+
 def filter_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``fetched_at``, the deciding ``entry`` with its ``category``, and ``blocked``.
 
@@ -67,14 +81,24 @@ def filter_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
     intervals = entry_intervals(changes)
     deepest = intervals.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     captures = pages.select("page_id", "url", "fetched_at").distinct()
-    sought = captures.withColumn("sought", F.explode_outer(entries_for(F.col("url"), deepest)))
+    common = F.broadcast(common_entries(pages, deepest))
+    parts = F.coalesce("parts", F.lit(1))
+    sought = (
+        captures.withColumn("sought", F.explode_outer(entries_for(F.col("url"), deepest)))
+        .join(common, "sought", "left")
+        .withColumn("part", F.pmod(F.xxhash64("page_id", "url", "fetched_at"), parts).cast("int"))
+    )
+    # Each part of a common entry's pages meets its own copy of the entry's intervals.
+    spread = intervals.join(common, F.col("entry") == F.col("sought"), "left").select(
+        *intervals.columns, F.explode(F.sequence(F.lit(0), parts - 1)).alias("list_part")
+    )
     active = (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_to").isNull() | (F.col("fetched_at") < F.col("valid_to"))
     )
     domain = F.split_part("entry", F.lit("/"), F.lit(1))
     found = F.struct(F.length(domain).alias("domain"), F.length("entry").alias("length"), "entry", "action", "category")
     return (
-        sought.join(intervals, (F.col("sought") == F.col("entry")) & active, "left")
+        sought.join(spread, (F.col("sought") == F.col("entry")) & (F.col("part") == F.col("list_part")) & active, "left")
         .groupBy("page_id", "url", "fetched_at")
         .agg(F.max(F.when(F.col("entry").isNotNull(), found)).alias("by"))
         .select("page_id", "url", "fetched_at", "by.entry", "by.category",

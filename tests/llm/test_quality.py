@@ -1,6 +1,7 @@
 """Quality rules and classifier, licences, URL lists and neighbour search."""
 
 import datetime as dt
+import random
 import re
 from collections import Counter
 
@@ -155,6 +156,35 @@ def test_pages_are_judged_by_the_list_of_their_day(spark):
     assert {r.page_id: r.entry for r in rows if r.entry} == {2: "bad.org", 3: "bad.org/ok", 5: "bad.org", 10: "org"}
 
 
+def listed(url, at, changes):
+    """The entry that decides about an address, and whether it blocks, by trying every entry in turn."""
+    host, _, path = url.removeprefix("http://").partition("/")
+    best = None
+    for entry in {c[0] for c in changes}:
+        domain, _, folder = entry.partition("/")
+        if not f".{host}".endswith(f".{domain}") or not f"{path}/".startswith(f"{folder}/" if folder else ""):
+            continue
+        past = [(when, ["remove", "block", "allow"].index(action)) for e, when, action, _ in changes if e == entry and when <= at]
+        if past and max(past)[1]:
+            best = max(best or (), (len(domain), len(entry), entry, max(past)[1] == 1))
+    return best[2:] if best else (None, False)
+
+
+def test_every_page_equals_a_search_through_the_whole_list(spark):
+    pick, start = random.Random(3), dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    day = lambda: start + dt.timedelta(days=pick.randint(0, 30))
+    hosts = [f"{a}.site{b}.{top}" for a in ("www", "m") for b in range(40) for top in ("com", "com", "org")]
+    entries = ["com", "site1.com/en", *(h.split(".", pick.randint(0, 1))[-1] + pick.choice(["", "/en", "/en/x"]) for h in hosts)]
+    changes = [(e, day(), pick.choice(["block", "allow", "remove"]), "spam") for e in entries for _ in range(3)]
+    pages = [(i, f"http://{pick.choice(hosts)}/{pick.choice(['', 'en', 'en/x', 'en/x/y', 'de'])}", day()) for i in range(4000)]
+    found = filter_pages(
+        spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp"),
+        spark.createDataFrame(changes, "entry string, changed_at timestamp, action string, category string"),
+    ).collect()
+    assert {r.page_id: (r.entry, r.blocked) for r in found} == {i: listed(url, at, changes) for i, url, at in pages}
+    assert len(found) == len(pages)
+
+
 def test_neighbours(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1500, 32)).astype(np.float32).astype(float)
