@@ -141,3 +141,64 @@ def test_map_and_ranking_edge_cases(spark):
     assert null_flag.color == "rgb(0,222,0)" and null_flag.label.endswith("anomaly: None") and null_flag.lat is not None
     small = [r for r in latest if r.id == 3 and r.start_ts.second == 10][0]
     assert small.std_temp == 0.012 and small.rol_avg_read == 32.014
+
+
+def _shown(x, digits=3):
+    return None if x is None else round(x, digits)
+
+
+def _places(spark, folder):
+    places = {}
+    for r in {(r.sensor_id, r.lat, r.lon) for r in spark.read.parquet(f"{folder}/sensor_sites.parquet").collect()}:
+        places.setdefault(r[0], []).append(r[1:])
+    return places
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_rounded_rows_and_labels_of_all_results(spark, scale):
+    folder = data_dir(scale)
+    flags, places = _distinct(spark.read.parquet(f"{folder}/window_flags.parquet").collect()), _places(spark, folder)
+    expected = [
+        (r.id, r.start_ts, _shown(r.std_temp), _shown(r.rol_avg_read), r.num_anomaly, _shown(lat), _shown(lon))
+        for r in flags for lat, lon in places.get(r.id, [(None, None)])
+    ]
+    assert _bag(reports.display_round(spark, folder).collect()) == _bag(expected)
+    text = lambda x: "nan" if x is None else repr(round(x, 3))
+    labels = [
+        (r.id, r.start_ts, r.end_ts, f"sensor_id: {r.id}  <br>stdDev: {text(r.std_temp)} <br>rolAvg: {text(r.rol_avg_read)}"
+         f" <br>num_anomaly: {r.num_anomaly} <br>anomaly: {r.anomaly}")
+        for r in flags
+    ]
+    assert _bag(reports.status_label(spark, folder).collect()) == _bag(labels)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_map_and_ranking_of_the_topic(spark, scale):
+    from calorix.plans import detection
+
+    folder = data_dir(scale)
+    results, places = detection.band_anomalies_batch(spark, folder).collect(), _places(spark, folder)
+    results.sort(key=lambda r: (-r.start_ts.timestamp(), -r.num_anomaly, r.id, r.end_ts))
+    newest = [
+        (r.id, r.start_ts, r.num_anomaly, _shown(lat), _shown(lon))
+        for r in results[:90] for lat, lon in places.get(r.id, [(None, None)])
+    ]
+    got = reports.live_status_map(spark, folder).select("id", "start_ts", "num_anomaly", "lat", "lon").collect()
+    assert _bag(got) == _bag(newest)
+    totals = {}
+    for r in results:
+        totals[r.id] = totals.get(r.id, 0) + r.num_anomaly
+    top = sorted(totals.items(), key=lambda t: (-t[1], t[0]))[:10]
+    worst = [
+        (n, sensor, total, _shown(lat, 2), _shown(lon, 2))
+        for n, (sensor, total) in enumerate(top, 1) for lat, lon in places.get(sensor, [(None, None)])
+    ]
+    assert _bag(reports.live_top_sensors(spark, folder).collect()) == _bag(worst)
+
+
+def test_history_scan_returns_every_stored_row(spark):
+    folder = data_dir("odd")
+    stored = spark.read.parquet(f"{folder}/second_means.parquet").select("id", "start_ts", "downsample_avg")
+    scanned = H.history_scan(spark, folder)
+    assert [t for _, t in scanned.dtypes] == ["bigint", "timestamp", "double"]
+    assert _bag(scanned.collect()) == _bag(stored.collect())
