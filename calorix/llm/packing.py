@@ -82,19 +82,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 2, length
     An empty table gives no rows.
     """
     rows = docs.select("doc_id", "text")
-    tokens, width = with_token_ids(rows, "text", tokenizer_path, end_id)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            ids = [np.frombuffer(b, width) for b in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([len(d) for d in ids], pa.int64()), pa.array(curve_keys(ids), pa.int64())],
-                names=["doc_id", "ids", "doc_tokens", "curve_key"],
-            )
-
-    keyed = tokens.mapInArrow(place, "doc_id long, ids binary, doc_tokens long, curve_key long")
+    def place(ids: list[np.ndarray]) -> list[pa.Array]:
+        return [pa.array([len(d) for d in ids], pa.int64()), pa.array(curve_keys(ids), pa.int64())]
+
+    keyed, width = with_token_ids(
+        rows, "text", tokenizer_path, end_id, more="doc_tokens long, curve_key long", measure=place
+    )
     keyed = stored(keyed.withColumn("row", F.monotonically_increasing_id()), "packing-tokens")
     starts = running_starts(keyed.select("curve_key", "row", "doc_tokens"), ["curve_key", "row"], "doc_tokens", "at")
     joined = keyed.select("row", "doc_id", "ids").join(starts.select("row", "at"), "row").select("doc_id", "ids", "at")

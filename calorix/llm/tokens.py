@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Distinct chunks remembered per Python worker (about 250 bytes each); the memo starts anew beyond it.
 MEMO_CHUNKS = 900_000
@@ -102,22 +103,33 @@ def memo(shared) -> ChunkIds:
     return state["ids"]
 
 
-def with_token_ids(df: DataFrame, text: str, path: str, end_id: int, out: str = "ids") -> tuple[DataFrame, str]:
+def with_token_ids(
+    df: DataFrame, text: str, path: str, end_id: int, out: str = "ids",
+    more: str = "", measure: Callable[[list[np.ndarray]], list[pa.Array]] | None = None,
+) -> tuple[DataFrame, str]:
     """Replace the column ``text`` by ``out``, the packed ids of the whole text and ``end_id``.
 
-    A null text counts as empty. Returns the frame and the NumPy type of the packed ids.
+    A null text counts as empty. ``measure`` computes further columns, declared in ``more``, from the ids of
+    some texts, in the same worker process. The memo of chunks is emptied after each task: idle workers live on
+    during later steps, which need the memory. Returns the frame and the NumPy type of the packed ids.
     """
     shared, width = load_definition(df, path)
     rest = [c for c in df.columns if c != text]
     end = np.array([end_id], dtype=width).tobytes()
+    further = T.StructType.fromDDL(more) if more else T.StructType()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             ids = memo(shared)
             coded = [ids.of(t or b"") + end for t in batch.column(len(rest)).to_pylist()]
+            extra = measure([np.frombuffer(c, width) for c in coded]) if measure else []
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(rest))), pa.array(coded, pa.binary())], names=[*rest, out]
+                [*(batch.column(i) for i in range(len(rest))), pa.array(coded, pa.binary()), *extra],
+                names=[*rest, out, *further.names],
             )
+        memo(shared).clear()
 
-    schema = df.select(*rest, F.col(text).cast("binary").alias(out)).schema
+    schema = T.StructType([*df.select(*rest, F.col(text).cast("binary").alias(out)).schema, *further])
     return df.select(*rest, F.col(text).cast("binary").alias(text)).mapInArrow(encode, schema), width

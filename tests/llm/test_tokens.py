@@ -1,11 +1,13 @@
 """Packing, token files and SentencePiece encoding against the tokenizer libraries."""
 
+import gc
 import os
 import random
 import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -16,7 +18,7 @@ from calorix.llm.packing import hilbert_position, pack_documents, sequence_token
 from calorix.llm.pieces import PrefixTable, encode_and_decode, piece_model_path
 from calorix.llm.token_files import pack_block, read_token_files, unpack_block, write_token_files
 from calorix.llm.token_counts import TokenCounter, count_tokens
-from calorix.llm.tokens import ChunkIds, word_tokenizer_path
+from calorix.llm.tokens import ChunkIds, with_token_ids, word_tokenizer_path
 
 
 def expected_ids(docs):
@@ -149,3 +151,18 @@ def test_a_full_memo_is_dropped_whole():
     assert table and table.compatible
     table.forget()
     assert not table and not table.compatible and table.encode("some words to remember") == before
+
+
+def test_idle_workers_keep_no_chunks(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('word', id, ' and more') AS text")
+    coded, _ = with_token_ids(
+        docs, "text", word_tokenizer_path(), 2, more="n long", measure=lambda ids: [pa.array([len(i) for i in ids], pa.int64())]
+    )
+    assert all(r.n == len(r.ids) // 2 for r in coded.collect())
+
+    def kept(batches):
+        for _ in batches:
+            sizes = [len(x) for x in gc.get_objects() if type(x).__name__ == "ChunkIds"]
+            yield pa.RecordBatch.from_arrays([pa.array([sum(sizes)], pa.int64())], names=["kept"])
+
+    assert {r.kept for r in spark.range(40).mapInArrow(kept, "kept long").collect()} == {0}
