@@ -22,19 +22,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from calorix.session import checkpoint_root
 
 #: Default largest number of rows one window task should hold for one series.
 DEFAULT_MAX_ROWS = 4_000_000
+#: Rows that one task of a series shuffle should hold, at some 450 bytes each while they are grouped, sorted and framed.
+TASK_ROWS = 250_000
 #: Default fraction of rows sampled to find oversized series.
 DEFAULT_SAMPLE_FRACTION = 0.01
 
 SERIES_COLUMNS = ("pos", "n", "prev1", "prev2", "next1", "sd", "vmin", "vmax", "last1", "last2")
 
 
+def task_count(spark: SparkSession, rows: int) -> int:
+    """Tasks for a series shuffle of ``rows`` rows, so that the memory of one does not grow with the table.
+
+    Adaptive execution joins shuffle partitions by their compressed size, which says little about the memory that
+    series need; it leaves explicit counts alone.
+    """
+    return max(spark.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
+
+
 def _millis(c: Column) -> Column:
     return F.unix_millis(c)
 
@@ -201,6 +212,7 @@ def ordered_series(
     hot: DataFrame | None = None,
     detect_hot: bool = True,
     sample: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add per-row series context to ``df``.
 
@@ -214,7 +226,8 @@ def ordered_series(
     ``vmin``, ``vmax``, ``last1``/``last2`` (last and second-to-last value).
 
     ``sample`` optionally gives rows already sampled at ``sample_fraction`` with
-    the same key columns; without it ``df`` itself is sampled.
+    the same key columns; without it ``df`` itself is sampled. ``tasks`` is the number of
+    tasks that share the series (see :func:`task_count`); without it Spark chooses.
     """
     keys = list(keys)
     if hot is None and detect_hot:
@@ -239,7 +252,7 @@ def ordered_series(
         # read the oversized series a second time.
         checkpoint_root(df.sparkSession)
         tagged = tagged.checkpoint(eager=True)
-    staged = tagged.repartition(*part)
+    staged = tagged.repartition(tasks, *part) if tasks else tagged.repartition(*part)
     if distinct_on:
         staged = staged.dropDuplicates(list(distinct_on) + part)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
