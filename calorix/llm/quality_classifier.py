@@ -188,7 +188,8 @@ def classify(docs: DataFrame, model: TextClassifier, host: str, path: str, least
     Documents with a ``quality`` of ``least`` or more are kept. Null hosts, and null paths of a host,
     are groups like any other. A null text is judged as an empty one. Repeated rows each count.
     """
-    score = F.pandas_udf(model.log_odds, "double")
+    # Called nondeterministic, or Spark would judge every text a second time to filter by a result of it.
+    score = F.pandas_udf(model.log_odds, "double").asNondeterministic()
     given = [c for c in docs.columns if c not in ("evidence", "site_quality", "quality", "kept")]
     scored = docs.select(*given, score(F.col("text").cast("binary")).alias("evidence"))
     chance = 1 / (1 + F.exp(-F.least(F.greatest("evidence", F.lit(-FIRMEST)), F.lit(FIRMEST))))

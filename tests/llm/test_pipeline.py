@@ -22,3 +22,8 @@ def test_all_stages_pack_what_is_left(spark):
     pieces = corpus_pipeline.run(spark, data_dir("odd")).collect()
     assert pieces and {p.doc_id for p in pieces} <= {r.doc_id for r in docs.select("doc_id").collect()}
     assert all(p.offset + p.length <= 4096 for p in pieces)
+
+
+def test_the_classifier_judges_each_kept_text_once(spark, odd_docs, capsys):
+    corpus_pipeline.keep_good_documents(spark, odd_docs, data_dir("odd")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
