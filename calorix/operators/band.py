@@ -42,6 +42,7 @@ def band_context(
     sample_fraction: float = S.DEFAULT_SAMPLE_FRACTION,
     detect_hot: bool = True,
     sample: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per reading: ``pos``, ``rolling_avg``, ``baseline``, ``std_temp``, ``varied``, ``lower``, ``upper``, ``violation``.
 
@@ -49,7 +50,8 @@ def band_context(
     (topic, msg_partition, msg_offset, id, time, val); copies of a record are
     removed inside the series shuffle. With ``wrap=False`` the first reading of a
     series is never tested. ``sample`` optionally holds readings decoded from a
-    ``sample_fraction`` sample of the records, used only to find oversized series.
+    ``sample_fraction`` sample of the records, used only to find oversized series. ``tasks`` is the number of
+    tasks that share the series.
     """
     framed = with_window_start(readings.select(*RECORD_ID, "id", "time", "val"), window)
     ctx = S.ordered_series(
@@ -63,6 +65,7 @@ def band_context(
         sample_fraction=sample_fraction,
         detect_hot=detect_hot,
         sample=None if sample is None else with_window_start(sample, window),
+        tasks=tasks,
     )
     v = F.col("val")
     rolling = _mean_of(F.col("prev1"), v, F.col("next1"))

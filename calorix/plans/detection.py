@@ -32,15 +32,17 @@ def _sampled_readings(spark: SparkSession, tables_dir: str, fraction: float = SA
 
 
 def series_options(spark: SparkSession, tables_dir: str, budget: int = S.DEFAULT_MAX_ROWS) -> dict:
-    """How :func:`band.band_context` should look for oversized series of the captured topic.
+    """How :func:`band.band_context` should split the series of the captured topic over tasks.
 
     A series cannot hold more rows than the whole table, so when the table's row
     count (read from the Parquet footers) is within the per-task budget the
     sampling pass that looks for oversized series is skipped.
     """
-    if tables.topic_records(spark, tables_dir).count() <= budget:
-        return {"max_rows": budget, "detect_hot": False}
-    return {"max_rows": budget, "sample": _sampled_readings(spark, tables_dir), "sample_fraction": SAMPLE_FRACTION}
+    rows = tables.topic_records(spark, tables_dir).count()
+    sizing = {"max_rows": budget, "tasks": S.task_count(spark, rows)}
+    if rows <= budget:
+        return sizing | {"detect_hot": False}
+    return sizing | {"sample": _sampled_readings(spark, tables_dir), "sample_fraction": SAMPLE_FRACTION}
 
 
 def band_context(spark: SparkSession, tables_dir: str, **options) -> DataFrame:

@@ -5,8 +5,9 @@ import statistics
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from calorix.operators import band
+from calorix.operators import band, series
 from calorix.plans import detection
 from calorix.sources import tables
 from calorix.sources.messages import valid_readings
@@ -199,3 +200,12 @@ def test_copies_of_one_record_holding_a_third_of_all_rows(spark):
     guarded = {tuple(r) for r in band.window_results(guarded_ctx).collect()}
     assert guarded == plain
     assert guarded_ctx.where("msg_offset = 99999").count() == 1
+
+
+def test_series_of_a_larger_table_are_shared_by_more_tasks(spark, monkeypatch):
+    plain = {tuple(r) for r in detection.rolling_average(spark, data_dir()).collect()}
+    monkeypatch.setattr(series, "TASK_ROWS", 100)
+    context = detection.rolling_average(spark, data_dir())
+    rows = [r["count"] for r in context.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(rows) > 20 and max(rows) < sum(rows) / 4
+    assert {tuple(r) for r in context.collect()} == plain
